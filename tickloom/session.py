@@ -44,3 +44,17 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder every executor can reach"
         )
     return path
+
+
+def materialize(df):
+    """Cut the lineage of an intermediate table that later steps read several times.
+
+    With a checkpoint folder named in the session (``spark.checkpoint.dir``,
+    a shared folder on a cluster) the table is written there once and read
+    back, so executors lost later recompute nothing upstream and the query
+    plan stays small. Without one the table is returned unchanged.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    return df
