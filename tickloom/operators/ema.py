@@ -43,36 +43,50 @@ def warmup_rows(*spans: float) -> int:
     return sum(block_rows(s) for s in spans)
 
 
-def add_ema(df: DataFrame, src: str | Column, out: str, span: float, keys: Sequence[str]) -> DataFrame:
-    """Add column ``out``, the exponential average of ``src`` per (keys, chunk).
+def shared_block_rows(*spans: float) -> int:
+    """One block length that suits every span: long enough for the slowest.
 
-    Needs ``_idx`` (position in the series) and ``_chunk`` columns, as made by
-    ``index_series`` and ``with_halo``. ``src`` must not be NULL.
+    ``q^-j`` then reaches at most ``e^(40 * ln q_fast / ln q_slow)``, which stays
+    far inside double range for spans within a factor of ten of each other.
+    """
+    return max(block_rows(s) for s in spans)
+
+
+def add_emas(df: DataFrame, specs: dict[str, tuple[str | Column, float]], keys: Sequence[str]) -> DataFrame:
+    """Add one exponential average per ``specs`` entry ``out: (src, span)``.
+
+    All averages share one block length, so their block sums run in a single
+    window pass and their carries in a second one. Needs ``_idx`` and
+    ``_chunk`` columns, as made by ``index_series`` and ``with_halo``; sources
+    must not be NULL.
     """
-    x = F.col(src) if isinstance(src, str) else src
-    a = 2.0 / (span + 1.0)
-    q = 1.0 - a
-    if q <= 0.0:
-        return df.withColumn(out, x)
-    length = block_rows(span)
     keys = list(keys)
-    blk, j, u, loc = (f"_{out}_{s}" for s in ("blk", "j", "u", "loc"))
-    staged = df.withColumns(
-        {
-            blk: F.floor(F.col(IDX) / F.lit(length)).cast("long"),
-            j: (F.col(IDX) % F.lit(length)).cast("double"),
-            u: F.when(F.col(IDX) == 0, x).otherwise(F.lit(a) * x),
-        }
-    )
-    in_block = Window.partitionBy(*keys, CHUNK, blk).orderBy(IDX).rowsBetween(
+    length = shared_block_rows(*[span for _, span in specs.values()])
+    blk = F.floor(F.col(IDX) / F.lit(length)).cast("long")
+    j = (F.col(IDX) % F.lit(length)).cast("double")
+    in_block = Window.partitionBy(*keys, CHUNK, "_blk").orderBy(IDX).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    staged = staged.withColumn(
-        loc,
-        F.pow(F.lit(q), F.col(j)) * F.sum(F.col(u) * F.pow(F.lit(q), -F.col(j))).over(in_block),
-    )
+    local = {}
+    for out, (src, span) in specs.items():
+        x = F.col(src) if isinstance(src, str) else src
+        q = 1.0 - 2.0 / (span + 1.0)
+        u = F.when(F.col(IDX) == 0, x).otherwise(F.lit(1.0 - q) * x)
+        local[f"_{out}_loc"] = F.pow(F.lit(q), F.col("_j")) * F.sum(u * F.pow(F.lit(q), -F.col("_j"))).over(in_block)
+    staged = df.withColumns({"_blk": blk, "_j": j}).withColumns(local)
     earlier = Window.partitionBy(*keys, CHUNK).orderBy(IDX).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.last(F.when(F.col(j) == F.lit(float(length - 1)), F.col(loc)), ignorenulls=True).over(earlier)
-    return staged.withColumn(
-        out, F.col(loc) + F.pow(F.lit(q), F.col(j) + 1.0) * F.coalesce(carry, F.lit(0.0))
-    ).drop(blk, j, u, loc)
+    block_end = F.col("_j") == F.lit(float(length - 1))
+    final = {}
+    for out, (_, span) in specs.items():
+        q = 1.0 - 2.0 / (span + 1.0)
+        loc = F.col(f"_{out}_loc")
+        carry = F.last(F.when(block_end, loc), ignorenulls=True).over(earlier)
+        final[out] = loc + F.pow(F.lit(q), F.col("_j") + 1.0) * F.coalesce(carry, F.lit(0.0))
+    return staged.withColumns(final).drop("_blk", "_j", *local.keys())
+
+
+def add_ema(df: DataFrame, src: str | Column, out: str, span: float, keys: Sequence[str]) -> DataFrame:
+    """Add column ``out``, the exponential average of ``src`` per (keys, chunk)."""
+    if span <= 1.0:
+        return df.withColumn(out, F.col(src) if isinstance(src, str) else src)
+    return add_emas(df, {out: (src, span)}, keys)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import EPS, cyclical, is_finite, ratio
-from tickloom.operators.ema import add_ema, warmup_rows
+from tickloom.operators.ema import add_emas, warmup_rows
 from tickloom.operators.series import (
     CHUNK_ROWS,
     IDX,
@@ -109,8 +109,6 @@ def indicator_frame(
             ),
         }
     )
-    if with_target:
-        df = df.withColumn("target", direction(close, F.lead(close, 1).over(w)))
     d = F.col("_d")
     gain = F.when(d.isNotNull(), F.greatest(d, F.lit(0.0)))
     loss = F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0)))
@@ -121,13 +119,12 @@ def indicator_frame(
             "_up": _full(gain, keys, 14, F.avg),
             "_down": _full(loss, keys, 14, F.avg),
             "obv_zscore": _zscore(F.col("_obv"), keys),
+            **({"target": direction(close, F.lead(close, 1).over(w))} if with_target else {}),
         }
     )
-    df = add_ema(df, "close", "ema_12", EMA_FAST, keys)
-    df = add_ema(df, "close", "ema_26", EMA_SLOW, keys)
-    df = add_ema(df, "_tr", "_atr", ATR_SPAN, keys)
+    df = add_emas(df, {"ema_12": ("close", EMA_FAST), "ema_26": ("close", EMA_SLOW), "_atr": ("_tr", ATR_SPAN)}, keys)
     df = df.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-    df = add_ema(df, "macd", "macd_sig", MACD_SIGNAL, keys)
+    df = add_emas(df, {"macd_sig": ("macd", MACD_SIGNAL)}, keys)
     sma20, sd20 = F.col("sma_20"), F.col("_sd_20")
     upper, lower = sma20 + 2 * sd20, sma20 - 2 * sd20
     weekday = F.weekday(F.col(time_col)).cast("double")
