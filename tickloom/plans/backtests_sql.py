@@ -269,3 +269,54 @@ SELECT symbol, interval, CAST(fold AS INTEGER) AS fold,
   max(bar_time) FILTER (WHERE i = s + m - 1) AS test_end,
   CAST(any_value(s) AS BIGINT) AS n_train, CAST(any_value(m) AS BIGINT) AS n_test
 FROM fx GROUP BY symbol, interval, fold"""
+
+# Majority-class walk-forward over five expanding folds of the feature rows.
+WALK_FORWARD_CTE = FEATURES_CTE + """,
+ix AS (
+  SELECT symbol, interval, bar_time, close, target,
+         row_number() OVER (PARTITION BY symbol, interval ORDER BY bar_time) - 1 AS i,
+         count(*) OVER (PARTITION BY symbol, interval) AS n
+  FROM features
+),
+fx AS (
+  SELECT ix.*, n // 6 AS m, f.fold, n - (6 - f.fold) * (n // 6) AS s
+  FROM ix CROSS JOIN (SELECT * FROM range(1, 6) t(fold)) f WHERE n > 5 AND n // 6 > 0
+),
+learn AS (
+  SELECT symbol, interval, fold, any_value(s) AS s, any_value(m) AS m,
+         CASE WHEN avg(target) FILTER (WHERE i < s) > 0.5 THEN 1.0 ELSE 0.0 END AS p,
+         min(bar_time) AS train_start, max(bar_time) FILTER (WHERE i = s - 1) AS train_end
+  FROM fx GROUP BY symbol, interval, fold HAVING any_value(s) >= 200
+),
+wf_rows AS (
+  SELECT fx.symbol, fx.interval, fx.fold, fx.bar_time, fx.close, l.p AS proba
+  FROM fx JOIN learn l USING (symbol, interval, fold) WHERE fx.i >= fx.s AND fx.i < fx.s + fx.m
+)""" + _ledger("wf_rows", "symbol, interval, fold") + _metrics("l4", "symbol, interval, fold") + """,
+wf_report AS (
+  SELECT m.symbol, m.interval, CAST(m.fold AS INTEGER) AS fold, CAST(l.train_start AS DATE) AS train_start,
+         CAST(l.train_end AS DATE) AS train_end, CAST(t.ts AS DATE) AS test_start, CAST(t.te AS DATE) AS test_end,
+         CAST(l.s AS BIGINT) AS n_train, CAST(l.m AS BIGINT) AS n_test,
+         m.cagr_strategy, m.cagr_buyhold, m.sharpe, m.max_drawdown, m.calmar, m.win_rate, m.profit_factor
+  FROM m2 m JOIN learn l USING (symbol, interval, fold)
+  JOIN (SELECT symbol, interval, fold, min(bar_time) AS ts, max(bar_time) AS te FROM l4 GROUP BY ALL) t USING (symbol, interval, fold)
+)"""
+
+WALK_FORWARD_BASELINE = "WITH " + WALK_FORWARD_CTE + "\nSELECT * FROM wf_report"
+
+WALK_FORWARD_BASELINE_LEDGER = "WITH " + WALK_FORWARD_CTE + """
+SELECT symbol, interval, CAST(fold AS INTEGER) AS fold, bar_time, close, proba, ret, CAST(position AS INTEGER) AS position,
+       strat_cum, bh_cum FROM l4"""
+
+FOLD_SUMMARY = "WITH " + WALK_FORWARD_CTE + """
+SELECT symbol, interval, CAST(count(*) AS BIGINT) AS n_folds, avg(sharpe) AS mean_sharpe, avg(cagr_strategy) AS mean_cagr,
+       avg(max_drawdown) AS mean_max_drawdown, avg(win_rate) AS mean_win_rate,
+       CAST(count(*) FILTER (WHERE cagr_strategy > 0) AS BIGINT) AS n_profitable
+FROM wf_report GROUP BY symbol, interval"""
+
+MAJORITY_BASELINE = "WITH " + SPLIT_CTE + """,
+rate AS (
+  SELECT s.symbol, s.interval, avg(f.target) AS r FROM split_rows s JOIN features f USING (symbol, interval, bar_time)
+  WHERE s.split = 'train' GROUP BY ALL
+)
+SELECT s.symbol, s.interval, s.bar_time, s.split, CASE WHEN r.r > 0.5 THEN 1.0 ELSE 0.0 END AS proba
+FROM split_rows s LEFT JOIN rate r USING (symbol, interval)"""
