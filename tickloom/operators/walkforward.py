@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from tickloom.operators import ledger as led
 from tickloom.operators.features import FEATURES
 from tickloom.operators.series import IDX, SERIES_KEYS, index_series
+from tickloom.session import materialize
 from tickloom.operators.splits import MIN_TRAIN_ROWS, N_FOLDS, assign_folds, fold_layout
 
 FOLD_KEYS = (*SERIES_KEYS, "fold")
@@ -97,8 +98,8 @@ def fold_ledgers(rows: DataFrame, fold_scores: DataFrame) -> DataFrame:
 
 def walk_forward_majority(features: DataFrame, k: int = N_FOLDS, min_train: int = MIN_TRAIN_ROWS):
     """Ledger rows and fold report of the majority-class walk-forward."""
-    rows = fold_rows(features, k)
-    ledger_rows = fold_ledgers(rows, majority_fold_scores(rows, k, min_train))
+    rows = materialize(fold_rows(features, k))
+    ledger_rows = materialize(fold_ledgers(rows, majority_fold_scores(rows, k, min_train)))
     return ledger_rows, fold_report(rows, ledger_rows, k)
 
 
@@ -172,7 +173,7 @@ def walk_forward_learner(
     feature_cols: Sequence[str] = FEATURES,
 ):
     """Ledger rows, fold report and fold errors of a walk-forward with a pandas learner."""
-    rows = fold_rows(features, k)
+    rows = materialize(fold_rows(features, k))
     sets = training_sets(rows, k, min_train).select(*SERIES_KEYS, "fold", "_role", "bar_time", "target", *feature_cols)
     scored = sets.groupBy(*FOLD_KEYS).applyInPandas(pandas_fold_scorer(fit, feature_cols), SCORE_SCHEMA)
     errors = scored.filter(F.col("error").isNotNull()).select(*FOLD_KEYS, "error")
@@ -180,7 +181,7 @@ def walk_forward_learner(
     fold_scores = good.select(*FOLD_KEYS, "bar_time", F.col("proba").alias("_p"))
     tests = rows.filter(F.col("fold").isNotNull()).select(*FOLD_KEYS, "bar_time", "close")
     scored_rows = tests.join(fold_scores, [*FOLD_KEYS, "bar_time"], "inner").withColumnRenamed("_p", "proba")
-    ledger_rows = led.ledger(scored_rows, keys=FOLD_KEYS)
+    ledger_rows = materialize(led.ledger(scored_rows, keys=FOLD_KEYS))
     return ledger_rows, fold_report(rows, ledger_rows, k), errors
 
 

@@ -8,6 +8,7 @@ from tickloom.operators import features as feat
 from tickloom.operators.bars import feature_input
 from tickloom.operators.series import SERIES_KEYS
 from tickloom.plans.bars import load_bars
+from tickloom.session import materialize
 from tickloom.sources.tables import write_table
 
 KEY = (*SERIES_KEYS, "bar_time")
@@ -24,8 +25,12 @@ def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27 features and the next-bar label per bar, warm-up and non-finite rows dropped."""
-    return feat.feature_table(feature_bars(spark, data_dir))
+    """The 27 features and the next-bar label per bar, warm-up and non-finite rows dropped.
+
+    The table is materialized once (see ``tickloom.session.materialize``):
+    every downstream job reads it several times.
+    """
+    return materialize(feat.feature_table(feature_bars(spark, data_dir)))
 
 
 def write_features(features: DataFrame, path: str) -> None:

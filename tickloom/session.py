@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: UTC session clock, adaptive execution (which
 #: coalesces small shuffles, splits skewed join partitions and turns joins
@@ -46,15 +49,31 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df):
+def _ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder; in local mode a fresh scratch folder when none is named.
+
+    On a cluster only a folder the cluster names is used (a machine-local
+    folder would not survive the loss of that machine).
+    """
+    path = checkpoint_dir(spark)
+    if path:
+        return path
+    master = spark.sparkContext.master or ""
+    if master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="tickloom-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate table that later steps read several times.
 
-    With a checkpoint folder named in the session (``spark.checkpoint.dir``,
-    a shared folder on a cluster) the table is written there once and read
-    back, so executors lost later recompute nothing upstream and the query
-    plan stays small. Without one the table is returned unchanged.
+    The table is checkpointed (written once to the checkpoint folder and read
+    back), so later steps plan against a small scan instead of the whole
+    upstream plan, and executors lost later recompute nothing upstream.
+    Without any usable checkpoint folder the table is persisted instead.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
+    if _ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
