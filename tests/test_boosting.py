@@ -1,0 +1,77 @@
+import itertools
+import math
+
+import numpy as np
+import pytest
+
+from tickloom.operators.boosting import BoostParams, Booster, fit_booster, tree_shap
+
+
+def _data(n=400, seed=0):
+    rng = np.random.default_rng(seed)
+    X = rng.normal(size=(n, 5))
+    y = (X[:, 0] + 0.5 * X[:, 1] + rng.normal(scale=0.5, size=n) > 0).astype(int)
+    return X, y
+
+
+def _auc(y, p):
+    pos, neg = p[y == 1], p[y == 0]
+    return ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+
+
+def test_planted_signal_is_learned_and_noise_is_not():
+    X, y = _data()
+    model = fit_booster(X[:300], y[:300], BoostParams(n_estimators=50, learning_rate=0.1))
+    assert _auc(y[300:], model.predict_proba(X[300:])[:, 1]) > 0.8
+    rng = np.random.default_rng(5)
+    noise = rng.integers(0, 2, 400)
+    model = fit_booster(X[:300], noise[:300], BoostParams(n_estimators=50, learning_rate=0.1))
+    assert 0.35 < _auc(noise[300:], model.predict_proba(X[300:])[:, 1]) < 0.65
+
+
+def test_one_class_raises():
+    X, _ = _data(50)
+    with pytest.raises(ValueError):
+        fit_booster(X, np.ones(50), BoostParams())
+
+
+def test_save_and_load_scores_identically():
+    X, y = _data()
+    model = fit_booster(X, y, BoostParams(n_estimators=20))
+    back = Booster.from_json(model.to_json())
+    assert np.array_equal(model.predict_proba(X), back.predict_proba(X))
+
+
+def test_attributions_add_up_to_the_margin():
+    X, y = _data()
+    model = fit_booster(X, y, BoostParams(n_estimators=30, max_depth=3, num_leaves=7))
+    phi = tree_shap(model, X[:50])
+    assert np.allclose(phi.sum(1) + model.expected_value(), model.margin(X[:50]), atol=1e-9)
+
+
+def _cond_expectation(tree, x, subset, node=0):
+    if tree["feature"][node] < 0:
+        return tree["value"][node]
+    f, l, r = tree["feature"][node], tree["left"][node], tree["right"][node]
+    if f in subset:
+        return _cond_expectation(tree, x, subset, l if x[f] <= tree["threshold"][node] else r)
+    c = tree["cover"]
+    return (c[l] * _cond_expectation(tree, x, subset, l) + c[r] * _cond_expectation(tree, x, subset, r)) / c[node]
+
+
+def test_attributions_match_brute_force_shapley():
+    X, y = _data(200, seed=3)
+    model = fit_booster(X[:, :4], y, BoostParams(n_estimators=3, max_depth=3, num_leaves=6, min_child_samples=5))
+    Xs = X[:5, :4]
+    phi = tree_shap(model, Xs)
+    n = 4
+    for r, x in enumerate(Xs):
+        for i in range(n):
+            total = 0.0
+            others = [j for j in range(n) if j != i]
+            for k in range(n):
+                for s in itertools.combinations(others, k):
+                    wt = math.factorial(k) * math.factorial(n - k - 1) / math.factorial(n)
+                    gain = sum(_cond_expectation(t, x, set(s) | {i}) - _cond_expectation(t, x, set(s)) for t in model.trees)
+                    total += wt * gain
+            assert phi[r, i] == pytest.approx(total, abs=1e-10)

@@ -1,0 +1,79 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tickloom.operators import models as md
+from tickloom.plans import models as pm
+from tickloom.plans.features import build_features
+
+from compare import spark_pdf
+
+SERIES = ["symbol", "interval"]
+
+
+def test_grid_order_and_size():
+    cands = md.grid(md.LGB)
+    assert len(cands) == 32 and len(md.grid(md.GBC)) == 8
+    assert cands[0] == {"learning_rate": 0.05, "max_depth": 4, "n_estimators": 200, "num_leaves": 15, "reg_lambda": 0.1}
+    assert cands[1]["reg_lambda"] == 1.0 and cands[-1]["learning_rate"] == 0.1
+
+
+def test_auc_score_matches_pairs():
+    y = np.array([0, 0, 1, 1])
+    assert md.auc_score(y, np.array([0.2, 0.5, 0.5, 0.8])) == pytest.approx(0.875)
+    assert md.auc_score(np.array([1, 1]), np.array([0.1, 0.2])) is None
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sf0001):
+    return pm.train_models(spark, sf0001)
+
+
+def test_training_report_and_search(trained):
+    report = spark_pdf(trained.report)
+    assert len(report) >= 1
+    for col in ("roc_auc_train", "roc_auc_test"):
+        vals = report[col].dropna()
+        assert ((vals >= 0) & (vals <= 1)).all()
+    search = spark_pdf(trained.search)
+    per_series = search.groupby(SERIES)
+    assert (per_series.size() == 32).all()
+    chosen = search[search["chosen"]]
+    assert len(chosen) == len(report)
+    for _, row in chosen.iterrows():
+        group = search[(search.symbol == row.symbol) & (search.interval == row.interval)]
+        best = group["mean_auc"].max()
+        assert row.mean_auc == best and row.candidate_no == group[group.mean_auc == best]["candidate_no"].min()
+
+
+def test_scores_do_not_depend_on_partitioning_and_survive_save(spark, sf0001, trained, tmp_out):
+    rows = build_features(spark, sf0001)
+    a = spark_pdf(md.score(rows, trained.models)).sort_values(["symbol", "bar_time"]).reset_index(drop=True)
+    b = spark_pdf(md.score(rows.repartition(7), trained.models, n_salt=3)).sort_values(["symbol", "bar_time"]).reset_index(drop=True)
+    assert np.array_equal(a["proba"].values, b["proba"].values)
+    path = f"{tmp_out}/trained"
+    pm.save_training(trained, path)
+    back = pm.load_models(spark, path)
+    c = spark_pdf(md.score(rows, back)).sort_values(["symbol", "bar_time"]).reset_index(drop=True)
+    assert np.array_equal(a["proba"].values, c["proba"].values)
+    assert ((a["proba"] >= 0) & (a["proba"] <= 1)).all()
+
+
+def test_bounded_sample_is_repeatable_and_bounded(spark, sf001):
+    features = build_features(spark, sf001)
+    a = spark_pdf(pm.sample_rows(features, n=300, seed=7)).sort_values(["symbol", "bar_time"]).reset_index(drop=True)
+    b = spark_pdf(pm.sample_rows(features.repartition(5), n=300, seed=7)).sort_values(["symbol", "bar_time"]).reset_index(drop=True)
+    assert a[["symbol", "bar_time"]].equals(b[["symbol", "bar_time"]])
+    counts = a.groupby(["symbol", "interval"]).size()
+    sizes = spark_pdf(features.groupBy("symbol", "interval").count()).set_index(["symbol", "interval"])["count"]
+    for key, n in counts.items():
+        assert n == min(300, sizes[key])
+    assert not a.duplicated(["symbol", "interval", "bar_time"]).any()
+
+
+def test_train_all_assets_reports_every_series(spark, sf0001):
+    out = spark_pdf(pm.train_all_assets(spark, sf0001))
+    feed = spark.read.parquet(f"{sf0001}/bar_feed.parquet").select("symbol", "interval").distinct().count()
+    assert len(out) == feed
+    assert set(out["status"]) <= {"ok", "failed"}
+    assert out.loc[out.status == "failed", "error"].notna().all()

@@ -1,0 +1,294 @@
+"""Gradient-boosted trees for one small training set, and their attributions.
+
+This is the per-group learner of the model jobs: Spark partitions the work by
+(series, fold, candidate) or (series) and each group fits here, inside an
+Arrow-batched ``applyInPandas`` task. It is a compact histogram booster in the
+spirit of Friedman (2001), Chen and Guestrin (2016) and Ke et al. (2017):
+
+* log loss, starting from the log-odds of the training positive rate;
+* features cut into at most ``max_bins`` quantile bins; split gain
+  ``GL^2/(HL+l2) + GR^2/(HR+l2) - G^2/(H+l2)``; leaf value ``-G/(H+l2)`` times
+  the learning rate;
+* trees grown best-first up to ``num_leaves`` leaves and ``max_depth`` levels,
+  each child holding at least ``min_child_samples`` rows.
+
+``tree_shap`` computes path-dependent tree Shapley values (Lundberg et al.
+2018), vectorised over rows: attributions plus the expected value add up to
+the margin (log-odds) of every row.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    n_estimators: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 4
+    num_leaves: int | None = 31
+    reg_lambda: float = 0.1
+    min_child_samples: int = 20
+    max_bins: int = 64
+
+    def key(self) -> dict:
+        return {k: float(v) for k, v in asdict(self).items() if k in PARAM_NAMES and v is not None}
+
+
+#: Parameter names reported in ``best_params``.
+PARAM_NAMES = ("n_estimators", "learning_rate", "max_depth", "num_leaves", "reg_lambda")
+
+
+class Booster:
+    """A fitted ensemble: base log-odds plus trees stored as parallel arrays."""
+
+    def __init__(self, base: float, trees: list[dict]):
+        self.base = float(base)
+        self.trees = trees
+
+    def margin(self, X: np.ndarray, n_trees: int | None = None) -> np.ndarray:
+        X = np.asarray(X, dtype=np.float64)
+        out = np.full(len(X), self.base)
+        for tree in self.trees[: n_trees if n_trees is not None else len(self.trees)]:
+            out += tree_values(tree, X)
+        return out
+
+    def predict_proba(self, X, n_trees: int | None = None) -> np.ndarray:
+        p = 1.0 / (1.0 + np.exp(-self.margin(X, n_trees)))
+        return np.column_stack([1.0 - p, p])
+
+    def expected_value(self) -> float:
+        return self.base + sum(float(np.dot(t["value"], t["cover"] * (t["feature"] < 0)) / t["cover"][0]) for t in self.trees)
+
+    def to_json(self) -> str:
+        return json.dumps(
+            {"base": self.base, "trees": [{k: np.asarray(v).tolist() for k, v in t.items()} for t in self.trees]}
+        )
+
+    @classmethod
+    def from_json(cls, text: str) -> Booster:
+        raw = json.loads(text)
+        trees = [
+            {k: np.asarray(v, dtype=np.int64 if k in ("feature", "left", "right") else np.float64) for k, v in t.items()}
+            for t in raw["trees"]
+        ]
+        return cls(raw["base"], trees)
+
+
+def tree_values(tree: dict, X: np.ndarray) -> np.ndarray:
+    node = np.zeros(len(X), dtype=np.int64)
+    feature, thr, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
+    rows = np.arange(len(X))
+    while True:
+        f = feature[node]
+        inner = f >= 0
+        if not inner.any():
+            break
+        go_left = X[rows, np.where(inner, f, 0)] <= thr[node]
+        node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+    return tree["value"][node]
+
+
+def _bins(X: np.ndarray, max_bins: int):
+    edges, binned = [], np.empty(X.shape, dtype=np.int64)
+    qs = np.linspace(0, 1, max_bins + 1)[1:-1]
+    for f in range(X.shape[1]):
+        e = np.unique(np.quantile(X[:, f], qs)) if len(X) else np.array([])
+        e = e[e < X[:, f].max()] if len(X) else e
+        edges.append(e)
+        binned[:, f] = np.searchsorted(e, X[:, f], side="left")
+    return edges, binned
+
+
+def fit_booster(X, y, params: BoostParams) -> Booster:
+    """Fit boosted trees on ``X`` (rows by features) and 0/1 labels ``y``."""
+    X = np.asarray(X, dtype=np.float64)
+    y = np.asarray(y, dtype=np.float64)
+    if len(X) == 0:
+        raise ValueError("no training rows")
+    if y.min() == y.max():
+        raise ValueError("training labels hold one class")
+    n, n_feat = X.shape
+    edges, binned = _bins(X, params.max_bins)
+    width = params.max_bins
+    flat = binned + np.arange(n_feat) * width
+    valid_bin = np.zeros((n_feat, width), dtype=bool)
+    for f, e in enumerate(edges):
+        valid_bin[f, : len(e)] = True
+    rate = min(max(y.mean(), 1e-6), 1 - 1e-6)
+    base = float(np.log(rate / (1 - rate)))
+    margin = np.full(n, base)
+    lam = params.reg_lambda
+    max_leaves = params.num_leaves or 2 ** params.max_depth
+    trees = []
+    for _ in range(params.n_estimators):
+        p = 1.0 / (1.0 + np.exp(-margin))
+        g, h = p - y, np.maximum(p * (1.0 - p), 1e-16)
+        tree = _grow(flat, g, h, edges, valid_bin, n_feat, width, lam, params, max_leaves)
+        tree["value"] = tree["value"] * params.learning_rate
+        for leaf, rows in tree.pop("_rows").items():
+            margin[rows] += tree["value"][leaf]
+        trees.append(tree)
+    return Booster(base, trees)
+
+
+def _best_split(rows, flat, g, h, valid_bin, n_feat, width, lam, min_child):
+    """Best (gain, feature, bin) for the rows of one node, from one combined histogram."""
+    size = n_feat * width
+    idx = flat[rows].ravel()
+    m = len(rows)
+    weights = np.empty(3 * m * n_feat)
+    weights[: m * n_feat] = np.repeat(g[rows], n_feat)
+    weights[m * n_feat: 2 * m * n_feat] = np.repeat(h[rows], n_feat)
+    weights[2 * m * n_feat:] = 1.0
+    hist = np.bincount(np.concatenate((idx, idx + size, idx + 2 * size)), weights=weights, minlength=3 * size)
+    left = hist.reshape(3, n_feat, width).cumsum(2)
+    tot = left[:, 0, -1]
+    GL, HL, CL = left
+    GR, HR, CR = tot[0] - GL, tot[1] - HL, tot[2] - CL
+    gain = GL * GL / (HL + lam) + GR * GR / (HR + lam) - tot[0] ** 2 / (tot[1] + lam)
+    gain[~(valid_bin & (CL >= min_child) & (CR >= min_child))] = -np.inf
+    best = int(np.argmax(gain))
+    f, b = divmod(best, width)
+    return float(gain[f, b]), f, b, tot[0], tot[1]
+
+
+def _grow(flat, g, h, edges, valid_bin, n_feat, width, lam, params, max_leaves):
+    feature, threshold, left, right, value, cover = [-1], [0.0], [-1], [-1], [0.0], []
+    rows_of = {0: np.arange(len(g))}
+    depth = {0: 0}
+    cand = {}
+
+    def consider(node):
+        rows = rows_of[node]
+        if depth[node] >= params.max_depth or len(rows) < 2 * params.min_child_samples:
+            value[node] = -g[rows].sum() / (h[rows].sum() + lam)
+            return
+        gain, f, b, gt, ht = _best_split(rows, flat, g, h, valid_bin, n_feat, width, lam, params.min_child_samples)
+        value[node] = -gt / (ht + lam)
+        if gain > 1e-12:
+            cand[node] = (gain, f, b)
+
+    cover.append(float(len(g)))
+    consider(0)
+    n_leaves = 1
+    while cand and n_leaves < max_leaves:
+        node = max(cand, key=lambda k: (cand[k][0], -k))
+        _, f, b = cand.pop(node)
+        rows = rows_of.pop(node)
+        go_left = flat[rows, f] - f * width <= b
+        for child_rows in (rows[go_left], rows[~go_left]):
+            child = len(feature)
+            feature.append(-1)
+            threshold.append(0.0)
+            left.append(-1)
+            right.append(-1)
+            value.append(0.0)
+            cover.append(float(len(child_rows)))
+            rows_of[child] = child_rows
+            depth[child] = depth[node] + 1
+            if left[node] < 0:
+                left[node] = child
+            else:
+                right[node] = child
+            consider(child)
+        feature[node], threshold[node] = f, float(edges[f][b])
+        n_leaves += 1
+    tree = {
+        "feature": np.array(feature, dtype=np.int64),
+        "threshold": np.array(threshold),
+        "left": np.array(left, dtype=np.int64),
+        "right": np.array(right, dtype=np.int64),
+        "value": np.array(value),
+        "cover": np.array(cover),
+    }
+    tree["_rows"] = rows_of
+    return tree
+
+
+def tree_shap(booster: Booster, X) -> np.ndarray:
+    """Path-dependent Shapley values of every feature for every row (rows by features)."""
+    X = np.asarray(X, dtype=np.float64)
+    phi = np.zeros(X.shape)
+    for tree in booster.trees:
+        _tree_shap(tree, X, phi)
+    return phi
+
+
+def _extend(path, pz, po, pi):
+    d = [e[0] for e in path] + [pi]
+    z = [e[1] for e in path] + [pz]
+    o = [e[2] for e in path] + [po]
+    w = [e[3].copy() for e in path] + [np.ones_like(po) if not path else np.zeros_like(po)]
+    length = len(path)
+    for i in range(length - 1, -1, -1):
+        w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (length + 1)
+        w[i] = pz * w[i] * (length - i) / (length + 1)
+    return [(d[i], z[i], o[i], w[i]) for i in range(length + 1)]
+
+
+def _unwound_sum(path, i):
+    """Sum of the path weights after removing element ``i``."""
+    length = len(path) - 1
+    _, z, o, _ = path[i]
+    nxt = path[length][3].copy()
+    total = np.zeros_like(nxt)
+    nonzero = o != 0
+    safe_o = np.where(nonzero, o, 1.0)
+    for j in range(length - 1, -1, -1):
+        if z != 0:
+            tmp = nxt * (length + 1) / ((j + 1) * safe_o)
+            w_zero = path[j][3] * (length + 1) / (z * (length - j))
+            total += np.where(nonzero, tmp, w_zero)
+            nxt = np.where(nonzero, path[j][3] - tmp * z * (length - j) / (length + 1), nxt)
+        else:
+            tmp = nxt * (length + 1) / ((j + 1) * safe_o)
+            total += np.where(nonzero, tmp, 0.0)
+            nxt = np.where(nonzero, path[j][3] - tmp * z * (length - j) / (length + 1), nxt)
+    return total
+
+
+def _unwind(path, i):
+    length = len(path) - 1
+    _, z, o, _ = path[i]
+    nxt = path[length][3].copy()
+    w = [e[3].copy() for e in path]
+    nonzero = o != 0
+    safe_o = np.where(nonzero, o, 1.0)
+    for j in range(length - 1, -1, -1):
+        tmp = w[j].copy()
+        a = nxt * (length + 1) / ((j + 1) * safe_o)
+        b = w[j] * (length + 1) / (z * (length - j)) if z != 0 else np.zeros_like(tmp)
+        w[j] = np.where(nonzero, a, b)
+        nxt = np.where(nonzero, tmp - w[j] * z * (length - j) / (length + 1), nxt)
+    kept = [k for k in range(length + 1) if k != i]
+    return [(path[k][0], path[k][1], path[k][2], w[idx]) for idx, k in enumerate(kept)]
+
+
+def _tree_shap(tree, X, phi):
+    feature, thr, left, right, value, cover = (tree[k] for k in ("feature", "threshold", "left", "right", "value", "cover"))
+    ones = np.ones(len(X))
+
+    def recurse(node, path, pz, po, pi):
+        path = _extend(path, pz, po, pi)
+        if feature[node] < 0:
+            for i in range(1, len(path)):
+                w = _unwound_sum(path, i)
+                d, z, o, _ = path[i]
+                phi[:, d] += w * (o - z) * value[node]
+            return
+        f = feature[node]
+        go_left = X[:, f] <= thr[node]
+        iz, io = 1.0, ones
+        k = next((i for i in range(1, len(path)) if path[i][0] == f), None)
+        if k is not None:
+            iz, io = path[k][1], path[k][2]
+            path = _unwind(path, k)
+        for child, goes in ((left[node], go_left), (right[node], ~go_left)):
+            recurse(child, path, iz * cover[child] / cover[node], io * goes, f)
+
+    recurse(0, [], 1.0, ones, -1)

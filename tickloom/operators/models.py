@@ -1,0 +1,270 @@
+"""Direction models per series as Spark jobs around the per-group booster.
+
+* Grid search: one ``applyInPandas`` group per (series, fold) over the
+  expanding folds of the training years; a group fits each distinct setting
+  once with the largest tree count and scores the smaller counts from the
+  same trees. Mean fold AUC and the choice of the best candidate are plain
+  aggregates.
+* Refit: one group per series fits the chosen setting on all training rows
+  and returns a model-table row (parameters and trees as JSON text).
+* Scoring and attribution: feature rows are salted into ``n_salt`` groups per
+  series and co-grouped with a copy of the series' model per salt, so a long
+  series spreads over many tasks and no model table is broadcast.
+
+A model is fitted on all rows of its training set, so one series' training
+rows must fit a worker's memory; everything else is distributed.
+"""
+
+from __future__ import annotations
+
+import itertools
+import traceback
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickloom.operators.boosting import PARAM_NAMES, BoostParams, Booster, fit_booster, tree_shap
+from tickloom.operators.features import FEATURES
+from tickloom.operators.series import SERIES_KEYS
+
+#: Regularised boosted-tree grid, in grid order (names sorted, last varying fastest).
+LGB_GRID = {
+    "learning_rate": (0.05, 0.1),
+    "max_depth": (4, 6),
+    "n_estimators": (200, 400),
+    "num_leaves": (15, 31),
+    "reg_lambda": (0.1, 1.0),
+}
+
+#: Plain boosted-tree comparison grid: no leaf cap, no L2, leaves of one row allowed.
+GBC_GRID = {
+    "learning_rate": (0.05, 0.1),
+    "max_depth": (2, 3),
+    "n_estimators": (150, 250),
+}
+
+#: Settings used when a stored parameter is missing.
+DEFAULT_PARAMS = {"n_estimators": 200.0, "learning_rate": 0.05, "max_depth": 4.0, "num_leaves": 31.0, "reg_lambda": 0.1}
+
+LGB, GBC = "lgb", "gbc"
+
+#: Salt groups per series for scoring and attribution.
+N_SALT = 16
+
+
+def grid(model_type: str = LGB) -> list[dict]:
+    """Candidates in grid order, numbered from 1."""
+    spec = LGB_GRID if model_type == LGB else GBC_GRID
+    names = sorted(spec)
+    return [dict(zip(names, values)) for values in itertools.product(*(spec[n] for n in names))]
+
+
+def params_for(candidate: dict, model_type: str = LGB) -> BoostParams:
+    if model_type == GBC:
+        return BoostParams(
+            n_estimators=int(candidate["n_estimators"]), learning_rate=float(candidate["learning_rate"]),
+            max_depth=int(candidate["max_depth"]), num_leaves=None, reg_lambda=0.0, min_child_samples=1,
+        )
+    return BoostParams(
+        n_estimators=int(candidate["n_estimators"]), learning_rate=float(candidate["learning_rate"]),
+        max_depth=int(candidate["max_depth"]), num_leaves=int(candidate["num_leaves"]),
+        reg_lambda=float(candidate["reg_lambda"]),
+    )
+
+
+def auc_score(y: np.ndarray, p: np.ndarray) -> float | None:
+    """Exact AUC with ties counted half; None with one class."""
+    y = np.asarray(y)
+    n_pos, n_neg = int((y == 1).sum()), int((y == 0).sum())
+    if n_pos == 0 or n_neg == 0:
+        return None
+    _, inverse, counts = np.unique(p, return_inverse=True, return_counts=True)
+    ends = np.cumsum(counts)
+    mid_rank = ends - (counts - 1) / 2.0
+    ranks = mid_rank[inverse]
+    return float((ranks[y == 1].sum() - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg))
+
+
+GRID_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("fold", T.IntegerType()),
+        T.StructField("candidate_no", T.IntegerType()),
+        T.StructField("auc", T.DoubleType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def grid_fold_scorer(model_type: str = LGB, feature_cols: Sequence[str] = FEATURES):
+    """Per (series, fold) group: the fold AUC of every candidate."""
+    cands = grid(model_type)
+    shared: dict[tuple, list[tuple[int, int]]] = {}
+    for no, cand in enumerate(cands, start=1):
+        rest = tuple(sorted((k, v) for k, v in cand.items() if k != "n_estimators"))
+        shared.setdefault(rest, []).append((no, int(cand["n_estimators"])))
+    cols = list(feature_cols)
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        sym, itv, fold = group["symbol"].iloc[0], group["interval"].iloc[0], int(group["fold"].iloc[0])
+        train, test = group[group["_role"] == "train"], group[group["_role"] == "test"]
+        out = []
+        for rest, members in shared.items():
+            top = max(n for _, n in members)
+            cand = dict(rest, n_estimators=top)
+            try:
+                model = fit_booster(train[cols].to_numpy(), train["target"].to_numpy(), params_for(cand, model_type))
+                for no, n in members:
+                    p = model.predict_proba(test[cols].to_numpy(), n_trees=n)[:, 1]
+                    out.append((sym, itv, fold, no, auc_score(test["target"].to_numpy(), p), None))
+            except Exception as exc:
+                text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
+                out.extend((sym, itv, fold, no, None, text) for no, _ in members)
+        return pd.DataFrame(out, columns=[f.name for f in GRID_SCHEMA.fields])
+
+    return run
+
+
+def grid_search(fold_sets: DataFrame, model_type: str = LGB) -> DataFrame:
+    """Mean fold AUC per (series, candidate) and the chosen candidate.
+
+    ``fold_sets`` holds rows tagged with ``fold`` and ``_role`` (train / test).
+    The best mean wins, the first in grid order on a tie; a series whose fit
+    failed on any fold keeps its error text and has no choice.
+    """
+    keys = [*SERIES_KEYS, "fold"]
+    cols = [*keys, "_role", "target", *FEATURES]
+    scores = fold_sets.select(*cols).groupBy(*keys).applyInPandas(grid_fold_scorer(model_type), GRID_SCHEMA)
+    per_cand = scores.groupBy(*SERIES_KEYS, "candidate_no").agg(
+        F.avg("auc").alias("mean_auc"), F.max("error").alias("error")
+    )
+    failed = per_cand.groupBy(*SERIES_KEYS).agg(F.max("error").alias("_series_error"))
+    best = per_cand.filter(F.col("mean_auc").isNotNull()).groupBy(*SERIES_KEYS).agg(
+        F.min_by("candidate_no", F.struct(-F.col("mean_auc"), F.col("candidate_no"))).alias("_best")
+    )
+    out = per_cand.join(failed, list(SERIES_KEYS), "left").join(best, list(SERIES_KEYS), "left")
+    chosen = F.coalesce((F.col("candidate_no") == F.col("_best")) & F.col("_series_error").isNull(), F.lit(False))
+    return out.select(
+        *SERIES_KEYS, F.col("candidate_no").cast("int"), "mean_auc", chosen.alias("chosen"),
+        F.col("_series_error").alias("error"),
+    )
+
+
+def candidate_table(spark, model_type: str = LGB) -> DataFrame:
+    """The grid as a small table: candidate_no and its parameters as a map."""
+    rows = [(no, {k: float(v) for k, v in cand.items()}) for no, cand in enumerate(grid(model_type), start=1)]
+    return spark.createDataFrame(rows, "candidate_no int, params map<string,double>")
+
+
+MODEL_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("model_type", T.StringType()),
+        T.StructField("params", T.MapType(T.StringType(), T.DoubleType())),
+        T.StructField("model", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def _params_from_map(values: dict, model_type: str) -> BoostParams:
+    merged = {**DEFAULT_PARAMS, **{k: v for k, v in (values or {}).items() if v is not None}}
+    return params_for(merged, model_type)
+
+
+def refitter(model_type: str = LGB, feature_cols: Sequence[str] = FEATURES):
+    """Per series group of training rows carrying a ``params`` map: fit and return a model row."""
+    cols = list(feature_cols)
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        sym, itv = group["symbol"].iloc[0], group["interval"].iloc[0]
+        values = dict(group["params"].iloc[0] or {})
+        params = _params_from_map(values, model_type)
+        used = {k: float(v) for k, v in {**DEFAULT_PARAMS, **values}.items() if k in PARAM_NAMES}
+        try:
+            model = fit_booster(group[cols].to_numpy(), group["target"].to_numpy(), params)
+            row = (sym, itv, model_type, used, model.to_json(), None)
+        except Exception as exc:
+            row = (sym, itv, model_type, used, None, "".join(traceback.format_exception_only(type(exc), exc)).strip())
+        return pd.DataFrame([row], columns=[f.name for f in MODEL_SCHEMA.fields])
+
+    return run
+
+
+def refit(train_rows: DataFrame, params: DataFrame, model_type: str = LGB) -> DataFrame:
+    """One model row per series from its training rows and a ``params`` map per series."""
+    rows = train_rows.select(*SERIES_KEYS, "target", *FEATURES).join(params.select(*SERIES_KEYS, "params"), list(SERIES_KEYS), "inner")
+    return rows.groupBy(*SERIES_KEYS).applyInPandas(refitter(model_type), MODEL_SCHEMA)
+
+
+def _salted(rows: DataFrame, models: DataFrame, n_salt: int):
+    salt = F.pmod(F.xxhash64("bar_time"), F.lit(n_salt)).cast("int")
+    left = rows.withColumn("_salt", salt)
+    right = models.filter(F.col("model").isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salt - 1))))
+    keys = [*SERIES_KEYS, "_salt"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+
+
+SCORE_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("bar_time", T.TimestampNTZType()),
+        T.StructField("model_type", T.StringType()),
+        T.StructField("proba", T.DoubleType()),
+    ]
+)
+
+
+def score(rows: DataFrame, models: DataFrame, n_salt: int = N_SALT, feature_cols: Sequence[str] = FEATURES) -> DataFrame:
+    """Probability of an up move for every feature row whose series has a model."""
+    cols = list(feature_cols)
+
+    def run(part: pd.DataFrame, model_rows: pd.DataFrame) -> pd.DataFrame:
+        if part.empty or model_rows.empty:
+            return pd.DataFrame(columns=[f.name for f in SCORE_SCHEMA.fields])
+        outs = []
+        for _, m in model_rows.iterrows():
+            booster = Booster.from_json(m["model"])
+            p = booster.predict_proba(part[cols].to_numpy())[:, 1]
+            outs.append(pd.DataFrame({"symbol": part["symbol"].values, "interval": part["interval"].values,
+                                      "bar_time": part["bar_time"].values, "model_type": m["model_type"], "proba": p}))
+        return pd.concat(outs, ignore_index=True)
+
+    grouped = _salted(rows.select(*SERIES_KEYS, "bar_time", *cols), models, n_salt)
+    return grouped.applyInPandas(run, SCORE_SCHEMA)
+
+
+ATTRIBUTION_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("abs_sum", T.DoubleType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+
+def attribution_importance(rows: DataFrame, models: DataFrame, n_salt: int = N_SALT, feature_cols: Sequence[str] = FEATURES) -> DataFrame:
+    """Mean absolute tree attribution per feature and series, ranked (1 = largest)."""
+    cols = list(feature_cols)
+
+    def run(part: pd.DataFrame, model_rows: pd.DataFrame) -> pd.DataFrame:
+        if part.empty or model_rows.empty:
+            return pd.DataFrame(columns=[f.name for f in ATTRIBUTION_SCHEMA.fields])
+        booster = Booster.from_json(model_rows["model"].iloc[0])
+        phi = tree_shap(booster, part[cols].to_numpy())
+        return pd.DataFrame({"symbol": part["symbol"].iloc[0], "interval": part["interval"].iloc[0], "feature": cols,
+                             "abs_sum": np.abs(phi).sum(0), "n": len(part)})
+
+    partial = _salted(rows.select(*SERIES_KEYS, "bar_time", *cols), models, n_salt).applyInPandas(run, ATTRIBUTION_SCHEMA)
+    mean = partial.groupBy(*SERIES_KEYS, "feature").agg((F.sum("abs_sum") / F.sum("n")).alias("importance"))
+    order = Window.partitionBy(*SERIES_KEYS).orderBy(F.col("importance").desc(), F.col("feature"))
+    return mean.withColumn("rank", F.row_number().over(order).cast("int"))

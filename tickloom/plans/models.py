@@ -1,0 +1,190 @@
+"""Model jobs: per-series direction models, their reports, scores and attributions.
+
+``train_models`` runs the whole training job once (grid search on the
+training years, refit of the best setting, scores of every feature row) and
+materializes its tables; the query functions select from it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tickloom.operators import evaluation as ev
+from tickloom.operators import models as md
+from tickloom.operators import splits
+from tickloom.operators import walkforward as wf
+from tickloom.operators.boosting import PARAM_NAMES, fit_booster
+from tickloom.operators.series import SERIES_KEYS
+from tickloom.plans.features import build_features
+from tickloom.session import materialize
+from tickloom.sources.tables import BAR_FEED, read_table, write_table
+
+KEYS = list(SERIES_KEYS)
+
+#: Rows per series drawn ahead of attribution, and the default seed.
+SAMPLE_ROWS = 300
+SAMPLE_SEED = 42
+SAMPLE_SALT = 64
+
+
+@dataclass
+class Trained:
+    search: DataFrame
+    models: DataFrame
+    scores: DataFrame
+    report: DataFrame
+
+
+def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.train_val_test(build_features(spark, data_dir))
+
+
+def train_fold_sets(features_with_split: DataFrame) -> DataFrame:
+    """Expanding folds over each series' training rows, tagged train / test per fold."""
+    train = features_with_split.filter(F.col("split") == "train").drop("split")
+    return wf.training_sets(wf.fold_rows(train), min_train=0)
+
+
+def train_models(spark: SparkSession, data_dir: str, model_type: str = md.LGB) -> Trained:
+    """Grid search, refit and holdout report of one model type for every series."""
+    rows = materialize(labelled_features(spark, data_dir))
+    search = materialize(md.grid_search(train_fold_sets(rows), model_type))
+    chosen = search.filter("chosen").join(md.candidate_table(spark, model_type), "candidate_no")
+    models = materialize(md.refit(rows.filter(F.col("split") == "train"), chosen, model_type))
+    scores = materialize(md.score(rows, models))
+    scored = scores.join(rows.select(*KEYS, "bar_time", "split", F.col("target").alias("label")), [*KEYS, "bar_time"])
+    holdout = ev.holdout(scored.withColumnRenamed("proba", "p"), KEYS)
+    counts = rows.groupBy(*KEYS).agg(
+        *[F.count_if(F.col("split") == s).cast("long").alias(f"n_{s}") for s in ("train", "val", "test")]
+    )
+    report = (
+        models.filter(F.col("model").isNotNull())
+        .select(*KEYS, "model_type", F.col("params").alias("best_params"))
+        .join(counts, KEYS)
+        .join(holdout, KEYS, "left")
+    )
+    return Trained(search, models, scores, report)
+
+
+REPORT_COLUMNS = (
+    "symbol", "interval", "model_type", "n_train", "n_val", "n_test", "acc_train", "acc_val", "acc_test",
+    "prec_test", "recall_test", "roc_auc_train", "roc_auc_val", "roc_auc_test", "best_params",
+)
+
+
+def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: grid search on the training years, refit of the best, holdout report."""
+    return train_models(spark, data_dir).report.select(*REPORT_COLUMNS)
+
+
+def save_training(trained: Trained, path: str) -> None:
+    """Store models, reports and scores keyed by series and model type."""
+    write_table(trained.models, f"{path}/models", partition_by=("model_type",))
+    write_table(trained.report.select(*REPORT_COLUMNS), f"{path}/reports", partition_by=("model_type",))
+    write_table(trained.scores, f"{path}/scores", partition_by=("model_type", "interval"))
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/models")
+
+
+def grid_search_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean expanding-fold AUC of every candidate on the training years, and the chosen one."""
+    search = md.grid_search(train_fold_sets(labelled_features(spark, data_dir)))
+    return search.select(*KEYS, "candidate_no", "mean_auc", "chosen")
+
+
+def train_all_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every series in one run; failures are reported per series, never fatal."""
+    trained = train_models(spark, data_dir)
+    series = read_table(spark, data_dir, BAR_FEED, ["symbol", "interval"]).distinct()
+    has_rows = trained.models.select(*KEYS, F.lit(True).alias("_has_rows")).unionByName(
+        trained.search.select(*KEYS, F.lit(True).alias("_has_rows"))
+    ).distinct()
+    errors = trained.search.groupBy(*KEYS).agg(F.max("error").alias("_grid_error")).join(
+        trained.models.select(*KEYS, F.col("error").alias("_fit_error")), KEYS, "full_outer"
+    )
+    out = series.join(has_rows, KEYS, "left").join(errors, KEYS, "left").join(trained.report, KEYS, "left")
+    error = (
+        F.when(F.col("_has_rows").isNull(), F.lit("no feature rows in the training years"))
+        .otherwise(F.coalesce(F.col("_grid_error"), F.col("_fit_error")))
+    )
+    error = F.when(F.col("acc_test").isNull() & error.isNull(), F.lit("no model")).otherwise(error)
+    ok = error.isNull()
+    return out.select(
+        *KEYS,
+        F.when(ok, "ok").otherwise("failed").alias("status"),
+        error.alias("error"),
+        F.when(ok, F.col("acc_test")).alias("acc_test"),
+        F.when(ok, F.col("roc_auc_test")).alias("roc_auc_test"),
+        F.when(ok, F.col("roc_auc_train")).alias("roc_auc_train"),
+    )
+
+
+def fit_plain_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain boosted-tree comparison model (8-candidate grid) with its holdout AUC."""
+    report = train_models(spark, data_dir, md.GBC).report
+    return report.select(*KEYS, "model_type", "roc_auc_train", "roc_auc_test", "best_params")
+
+
+def score_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row scored by its series' model: probability of a higher next close."""
+    return train_models(spark, data_dir).scores
+
+
+def refit_from_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit each series from its stored best parameters (defaults for missing keys)."""
+    trained = train_models(spark, data_dir)
+    rows = labelled_features(spark, data_dir).filter(F.col("split") == "train")
+    params = trained.report.select(*KEYS, F.col("best_params").alias("params"))
+    models = materialize(md.refit(rows, params))
+    scores = md.score(rows, models).join(rows.select(*KEYS, "bar_time", F.col("target").alias("label")), [*KEYS, "bar_time"])
+    auc = ev.auc(scores.withColumnRenamed("proba", "p"), KEYS).select(*KEYS, F.col("auc").alias("roc_auc_train"))
+    used = models.filter(F.col("model").isNotNull()).select(*KEYS, *[F.col("params")[n].alias(n) for n in PARAM_NAMES])
+    return used.join(auc, KEYS, "left")
+
+
+def tree_attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute tree attribution on each series' test year."""
+    trained = train_models(spark, data_dir)
+    test = labelled_features(spark, data_dir).filter(F.col("split") == "test")
+    return md.attribution_importance(test, trained.models).select(*KEYS, "feature", "importance", "rank")
+
+
+def top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` most important features per series."""
+    return tree_attribution_importance(spark, data_dir).filter(F.col("rank") <= k)
+
+
+def sample_rows(features: DataFrame, n: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
+    """At most ``n`` rows per series, uniformly without replacement, repeatable per seed.
+
+    Rows are ranked by a seeded hash. The smallest ``n`` hashes are found in
+    two steps, first within (series, salt) groups and then among those
+    candidates, so no series is ranked in one task.
+    """
+    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in KEYS], F.col("bar_time"))
+    staged = features.withColumns({"_h": h, "_salt": F.pmod(F.xxhash64(F.col("bar_time")), F.lit(SAMPLE_SALT))})
+    first = Window.partitionBy(*KEYS, "_salt").orderBy("_h", "bar_time")
+    cands = staged.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= n)
+    final = Window.partitionBy(*KEYS).orderBy("_h", "bar_time")
+    return cands.withColumn("_r", F.row_number().over(final)).filter(F.col("_r") <= n).drop("_h", "_salt", "_r")
+
+
+def bounded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 300 feature rows per series, drawn repeatably ahead of attribution."""
+    return sample_rows(build_features(spark, data_dir)).select(*KEYS, "bar_time", "close", "target")
+
+
+def walk_forward_boosted(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """Walk-forward refitting regularised boosted trees on each expanding fold."""
+    settings = md._params_from_map(params or {}, md.LGB)
+
+    def fit(X, y):
+        return fit_booster(X.to_numpy(), y.to_numpy(), settings)
+
+    _, report, _ = wf.walk_forward_learner(build_features(spark, data_dir), fit)
+    return report
