@@ -37,6 +37,11 @@ def _split_feed(spark, src_dir, parts=3):
 
 
 def _land(paths, landing, upto):
+    """Land the first ``upto`` parts, each with a later modification time than the one before.
+
+    The file source takes files in modification-time order, so distinct times
+    make the arrival order the seq order even when files land within one tick.
+    """
     os.makedirs(landing, exist_ok=True)
     for i, p in enumerate(paths[:upto]):
         for name in os.listdir(p):
@@ -45,6 +50,8 @@ def _land(paths, landing, upto):
                 if not os.path.exists(target):
                     with open(os.path.join(p, name), "rb") as src, open(target, "wb") as dst:
                         dst.write(src.read())
+                    stamp = 1_700_000_000 + 60 * i
+                    os.utime(target, (stamp, stamp))
 
 
 def test_bar_upsert_equals_batch_cleaning_across_batches_and_restart(spark, sf001):

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickloom.functions.columns import nan_to_null, signal
 from tickloom.sources.tables import BAR_COLUMNS
@@ -49,7 +50,16 @@ def merge_into(table_path: str, updates: DataFrame, key: Sequence[str]) -> None:
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("_month")
+    """The merged table without its month partition column.
+
+    The partition columns are read with their real types (interval as text,
+    month as date): left to inference, a folder such as ``interval=1d`` would
+    come back as the number 1.0.
+    """
+    inferred = spark.read.parquet(table_path).schema
+    typed = {"interval": T.StringType(), "_month": T.DateType()}
+    schema = T.StructType([T.StructField(f.name, typed.get(f.name, f.dataType), True) for f in inferred.fields])
+    return spark.read.schema(schema).parquet(table_path).drop("_month")
 
 
 def _start(stream: DataFrame, table_path: str, key: Sequence[str], checkpoint: str):
