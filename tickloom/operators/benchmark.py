@@ -63,7 +63,11 @@ def relative_to_benchmark(
     wc = w.rowsBetween(-(corr_rows - 1), 0)
     ws = w.rowsBetween(-(strength_rows - 1), 0)
     varying = (F.max(r).over(wc) > F.min(r).over(wc)) & (F.max(rb).over(wc) > F.min(rb).over(wc))
-    corr = F.when((F.count(pair).over(wc) == corr_rows) & varying, F.corr(r, rb).over(wc))
+    # Spark's corr divides by zero on a constant frame, which fails under ANSI
+    # mode before any guard applies; the sample covariance over the sample
+    # deviations is the same coefficient, with the division made safe.
+    pearson = ratio(F.covar_samp(r, rb).over(wc), F.stddev_samp(r).over(wc) * F.stddev_samp(rb).over(wc))
+    corr = F.when((F.count(pair).over(wc) == corr_rows) & varying, pearson)
     strength = F.when(
         (F.count(r).over(ws) == strength_rows) & (F.count(rb).over(ws) == strength_rows),
         F.product(1 + r).over(ws) - F.product(1 + rb).over(ws),
