@@ -37,7 +37,7 @@ def _ledger(src: str, keys: str = "symbol, interval", long: str = "0.55", short:
     return f""",
 {prefix}1 AS (
   SELECT *, CASE WHEN proba < {short} THEN -1 WHEN proba > {long} THEN 1 ELSE 0 END AS sig,
-         row_number() OVER {w} - 1 AS i, lag(close) OVER {w} AS pc, {cost} AS c
+         row_number() OVER {w} - 1 AS i, lag(close) OVER {w} AS pc, CAST({cost} AS DOUBLE) AS c
   FROM {src}
 ),
 {prefix}2 AS (
