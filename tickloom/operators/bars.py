@@ -3,7 +3,7 @@
 The feed holds one row per landing: batches land twice (exact copies), bars
 are restated later with a larger ``seq`` (sometimes without a close), values
 go missing and rows arrive late. ``clean_bars`` keeps, per series and bar
-time, the valid landing with the largest ``seq``. It is a plain aggregation
+time, the valid landing with the largest ``seq``. It is a plain hash aggregation
 (``max_by``) on (symbol, interval, bar_time), so copies and restatements
 collapse in the map-side partial aggregate before any shuffle, and a hot
 series spreads over tasks by bar time.
@@ -43,9 +43,13 @@ def clean_bars(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     ``carry`` names extra feed columns to keep (such as ``landed_at``).
     """
     valid = normalise_feed(feed).filter(F.col("close").isNotNull() & F.col("volume").isNotNull())
-    payload = [*BAR_COLUMNS, "seq", *carry]
-    best = valid.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*payload), F.col("seq")).alias("_b"))
-    return best.select(*BAR_KEY, *[F.col(f"_b.{c}").alias(c) for c in payload])
+    # One max_by per column keeps every aggregation buffer fixed-width, so the
+    # plan is a hash aggregate (no sort of the feed); rows tied on seq are copies,
+    # so the columns always come from the same landing.
+    return valid.groupBy(*BAR_KEY).agg(
+        *[F.max_by(c, "seq").alias(c) for c in BAR_COLUMNS], F.max("seq").alias("seq"),
+        *[F.max_by(c, "seq").alias(c) for c in carry],
+    ).select(*BAR_KEY, *BAR_COLUMNS, "seq", *carry)
 
 
 def feature_input(bars: DataFrame) -> DataFrame:

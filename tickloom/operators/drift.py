@@ -74,7 +74,7 @@ def decile_edges(train_long: DataFrame, keys: Sequence[str], ranges: int, n_bins
     computed in integers as (d * n + n_bins - 1) div n_bins for p = d / n_bins.
     """
     keys = list(keys)
-    ranked = value_ranks(train_long, keys, "value", ranges)
+    ranked = value_ranks(train_long.select(*keys, "value"), keys, "value", ranges)
 
     def is_target(d: F.Column) -> F.Column:
         return F.floor((d * F.col("_n") + F.lit(n_bins - 1)) / F.lit(n_bins)) == F.col("_rank")
