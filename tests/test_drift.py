@@ -69,3 +69,11 @@ def test_drift_matches_reference_sql(spark, sf001, duck001):
     want = duck001.execute(FEATURE_DRIFT_BY_PERIOD).df()
     assert len(got) > 0
     assert_frames_match(got, want, KEY, rtol=1e-9, atol=1e-12)
+
+
+def test_drift_matches_reference_sql_on_odd_rows(spark, odd_dir):
+    from conftest import duck_for
+
+    got = spark_pdf(drift_plan.feature_drift_by_period(spark, odd_dir))
+    want = duck_for(odd_dir).execute(FEATURE_DRIFT_BY_PERIOD).df()
+    assert_frames_match(got, want, KEY, rtol=1e-9, atol=1e-12)
