@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -95,3 +96,14 @@ def test_feature_stream_matches_batch_features_and_survives_restart(spark, sf001
     assert not got.duplicated(KEY).any()
     want = spark_pdf(_batch_reference(spark, sf001))
     assert_frames_match(got, want, KEY, rtol=1e-7, atol=1e-9, tol=LOOSE)
+
+
+@pytest.mark.parametrize("start", [None, 50.0])
+@pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 1000])
+def test_ema_path_equals_the_recurrence(start, n):
+    x = np.random.default_rng(n).normal(100, 5, n)
+    e, want = start, []
+    for v in x:
+        e = v if e is None else (1 - 2 / 27) * e + 2 / 27 * v
+        want.append(e)
+    assert np.allclose(sf.ema_path(x, 2 / 27, start), np.array(want), rtol=1e-13, atol=0)

@@ -66,6 +66,34 @@ def accept(rows: pd.DataFrame, last_time) -> pd.DataFrame:
     return rows[keep]
 
 
+#: Rows per block of the vectorised recurrence: (1 - alpha) ** -EMA_BLOCK stays
+#: far from overflow and rounding for every span used here.
+EMA_BLOCK = 128
+
+
+def ema_path(x: np.ndarray, alpha: float, start: float | None) -> np.ndarray:
+    """Exponential average along ``x``: e_j = (1 - alpha) e_{j-1} + alpha x_j.
+
+    ``start`` is the value before ``x`` (None starts at the first value).
+    Within a block of rows the recurrence is a rescaled running sum,
+    q^j * (q e + cumsum(alpha x_k q^-k)), and blocks chain through their
+    last value, so no row is visited by a Python loop.
+    """
+    x = np.asarray(x, dtype="float64")
+    out = np.empty(len(x))
+    if len(x) == 0:
+        return out
+    q = 1.0 - alpha
+    carry = float(x[0]) if start is None else float(start)
+    powers = q ** np.arange(EMA_BLOCK)
+    for lo in range(0, len(x), EMA_BLOCK):
+        block = x[lo:lo + EMA_BLOCK]
+        p = powers[: len(block)]
+        out[lo:lo + len(block)] = p * (q * carry + np.cumsum(alpha * block / p))
+        carry = out[lo + len(block) - 1]
+    return out
+
+
 def _ratio(x, y):
     with np.errstate(divide="ignore", invalid="ignore"):
         out = np.where(y == 0, np.nan, x / np.where(y == 0, 1.0, y))
@@ -84,12 +112,12 @@ def extend(state: dict, new: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
     ret1 = pd.Series(_ratio(close.values, prev.values) - 1)
     d = close - prev
     steps = np.sign(d.fillna(0.0)).to_numpy() * volume.to_numpy()
+    new_steps = steps[n_old:].copy()
+    if first_ever:
+        new_steps[0] = 0.0
     obv = np.empty(len(frame))
     obv[:n_old] = hist["obv"].to_numpy() if n_old else []
-    running = state.get("obv", 0.0)
-    for i in range(n_old, len(frame)):
-        running = running + (0.0 if (first_ever and i == 0) else steps[i])
-        obv[i] = running
+    obv[n_old:] = state.get("obv", 0.0) + np.cumsum(new_steps)
     obv = pd.Series(obv)
 
     def full(x, n, fn):
@@ -100,20 +128,14 @@ def extend(state: dict, new: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
     up = full(d.clip(lower=0).where(d.notna()), 14, "mean")
     down = full((-d).clip(lower=0).where(d.notna()), 14, "mean")
     tr = pd.concat([high - low, (high - prev).abs(), (low - prev).abs()], axis=1).max(axis=1)
-    ema = {k: state.get(k) for k in _ALPHA}
-    out_ema = {k: np.empty(len(new)) for k in ("ema_12", "ema_26", "atr", "macd_sig")}
-    for j in range(len(new)):
-        i = n_old + j
-        x, t = close.iloc[i], tr.iloc[i]
-        for name, src in (("ema_12", x), ("ema_26", x), ("atr", t)):
-            a = _ALPHA[name]
-            ema[name] = src if ema[name] is None else (1 - a) * ema[name] + a * src
-        m = ema["ema_12"] - ema["ema_26"]
-        a = _ALPHA["macd_sig"]
-        ema["macd_sig"] = m if ema["macd_sig"] is None else (1 - a) * ema["macd_sig"] + a * m
-        for name in out_ema:
-            out_ema[name][j] = ema[name]
     sl = slice(n_old, len(frame))
+    out_ema = {
+        name: ema_path(src, _ALPHA[name], state.get(name))
+        for name, src in (("ema_12", close.iloc[sl].to_numpy()), ("ema_26", close.iloc[sl].to_numpy()),
+                          ("atr", tr.iloc[sl].to_numpy()))
+    }
+    out_ema["macd_sig"] = ema_path(out_ema["ema_12"] - out_ema["ema_26"], _ALPHA["macd_sig"], state.get("macd_sig"))
+    ema = {k: (float(v[-1]) if len(v) else state.get(k)) for k, v in out_ema.items()}
     c = close.iloc[sl].to_numpy()
     s20 = sma20.iloc[sl].to_numpy()
     upper, lower = s20 + 2 * sd20.iloc[sl].to_numpy(), s20 - 2 * sd20.iloc[sl].to_numpy()
