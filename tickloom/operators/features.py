@@ -119,9 +119,11 @@ def indicator_frame(
             "_up": _full(gain, keys, 14, F.avg),
             "_down": _full(loss, keys, 14, F.avg),
             "obv_zscore": _zscore(F.col("_obv"), keys),
-            **({"target": direction(close, F.lead(close, 1).over(w))} if with_target else {}),
+            **({"_next": F.lead(close, 1).over(w)} if with_target else {}),
         }
     )
+    if with_target:
+        df = df.withColumn("target", direction(close, F.col("_next"))).drop("_next")
     df = add_emas(df, {"ema_12": ("close", EMA_FAST), "ema_26": ("close", EMA_SLOW), "_atr": ("_tr", ATR_SPAN)}, keys)
     df = df.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     df = add_emas(df, {"macd_sig": ("macd", MACD_SIGNAL)}, keys)
