@@ -22,7 +22,7 @@ UNKNOWN = "und"
 LONGEST_GROUP = 4
 #: Labelled documents of a language the model learns from, at most, and the words it remembers.
 DOCUMENTS_PER_LANGUAGE = 300
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -46,33 +46,48 @@ class LanguageModel:
                     for g in found:
                         groups[lang][g] += n
         seen = Counter(w for words in counts.values() for w, n in words.items() for _ in range(min(n, 2)))
-        self.words = self._logs(counts, {w for w, n in seen.items() if n > 1})
-        self.groups = self._logs(groups, {g for c in groups.values() for g in c})
+        self._words, self._word_logs = self._logs(counts, {w for w, n in seen.items() if n > 1})
+        self._groups, self._group_logs = self._logs(groups, {g for c in groups.values() for g in c})
         self._scores: dict[str, int] = {}
         self._table = np.zeros((1_024, len(self.languages)), np.float32)
 
-    def _logs(self, counts: dict[str, Counter], keys: set[str]) -> dict[str, np.ndarray]:
+    def _logs(self, counts: dict[str, Counter], keys: set[str]) -> tuple[dict[str, int], np.ndarray]:
+        """The row of each key, and its log frequencies in all languages."""
         totals = np.array([counts[c].total() for c in self.languages], float) + len(keys)
         order = sorted(keys)
-        table = np.array([[counts[c].get(k, 0) for c in self.languages] for k in order], float).reshape(len(order), len(self.languages))
-        return dict(zip(order, np.log((table + 0.5) / totals).astype(np.float32)))
-
-    def word_score(self, word: str) -> np.ndarray:
-        if word in self.words:
-            return self.words[word]
-        found = [next((self.groups[g] for g in place if g in self.groups), None) for place in _groups(word)]
-        found = [f for f in found if f is not None]
-        return np.mean(found, axis=0) if found else np.zeros(len(self.languages), np.float32)
+        table = np.array([[counts[c].get(k, 0) for k in order] for c in self.languages], float).reshape(len(self.languages), len(order)).T
+        return {k: i for i, k in enumerate(order)}, np.log((table + 0.5) / totals).astype(np.float32)
+
+    def _group_rows(self, word: str) -> list[int]:
+        """Row of the longest known letter group at each place of a word."""
+        shown, known, rows = f" {word} ", self._groups, []
+        for k in range(len(shown)):
+            for n in range(LONGEST_GROUP, 0, -1):
+                if (row := known.get(shown[k : k + n])) is not None:
+                    rows.append(row)
+                    break
+        return rows or [-1]
+
+    def _learn(self, words: list[str]) -> None:
+        """Score words that have not come up yet."""
+        first, n = len(self._scores), len(words)
+        while first + n > len(self._table):
+            self._table = np.concatenate([self._table, np.zeros_like(self._table)])
+        rows = [[self._words[w]] if w in self._words else self._group_rows(w) for w in words]
+        sizes = np.array([len(r) for r in rows])
+        flat = np.array([x for r in rows for x in r])
+        known = np.repeat([w in self._words for w in words], sizes)
+        logs = np.zeros((len(flat), len(self.languages)), np.float32)
+        logs[known] = self._word_logs[flat[known]]
+        logs[~known] = np.where(flat[~known, None] >= 0, self._group_logs[flat[~known]], 0)
+        self._table[first : first + n] = np.add.reduceat(logs, np.cumsum(sizes) - sizes) / sizes[:, None]
+        self._scores.update(zip(words, range(first, first + n)))
 
     def _rows(self, words: list[str]) -> list[int]:
         if len(self._scores) > REMEMBERED_WORDS:
             self._scores.clear()
-        for w in set(words).difference(self._scores):
-            row = len(self._scores)
-            if row == len(self._table):
-                self._table = np.concatenate([self._table, np.zeros_like(self._table)])
-            self._table[row] = self.word_score(w)
-            self._scores[w] = row
+        if new := list(set(words).difference(self._scores)):
+            self._learn(new)
         return list(map(self._scores.__getitem__, words))
 
     def predict(self, text: str | None) -> tuple[str, float]:
