@@ -28,4 +28,4 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
 def batch(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
     """An Arrow batch from one list or array per field of ``schema``."""
-    return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)

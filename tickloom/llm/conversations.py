@@ -73,15 +73,13 @@ def threads(messages: DataFrame) -> DataFrame:
     messages = messages.where("message_id is not null").groupBy("message_id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
     own = staged(unquoted(messages), "messages")
     parents = staged(answered(messages, own), "answers")
-    # each pass doubles how far up a message knows its conversation
+    # each pass doubles how far up a message knows its conversation; those that know its start wait
+    answers = parents.select(F.col("message_id").alias("top"), F.lit(True).alias("open"))
     paths = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
-    paths = staged(paths, "threads")
-    while True:
-        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        longer = paths.join(above, "top", "left")
-        known = staged(longer.select("message_id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "threads")
-        if known.agg(F.sum("depth")).first() == paths.agg(F.sum("depth")).first():
-            break
-        paths = known
+    paths = staged(paths.join(answers, "top", "left").select("message_id", "top", "depth", F.coalesce("open", F.lit(False)).alias("open")), "threads")
+    while paths.where("open").limit(1).count():
+        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("open").alias("still"))
+        longer = paths.where("open").join(above, "top").select("message_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("still").alias("open"))
+        paths = staged(paths.where("not open").union(longer), "threads")
     found = own.join(parents, "message_id", "left").join(paths, "message_id", "left")
     return found.select(F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id", "parent_id", "text")

@@ -110,7 +110,9 @@ def fit(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Lang
     the model calls everything ``und``.
     """
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.where("text is not null and lang is not null").withColumn("_place", F.row_number().over(drawn)).where(F.col("_place") <= per_language)
+    known = labelled.where("text is not null and lang is not null")
+    ids = known.select("doc_id", "lang").withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_language)
+    sample = known.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi")  # no more than ``per_language`` ids of each language
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
     counts: dict[str, Counter] = defaultdict(Counter)
     for lang, word, n in words.groupBy("lang", "word").count().toLocalIterator():

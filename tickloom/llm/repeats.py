@@ -13,6 +13,7 @@ Burrows-Wheeler transform and to the common prefixes of neighbouring suffixes.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ SHORTEST = 100
 SEED = 32
 #: Bytes hashed at once, and stretches that one suffix array covers.
 CHUNK = 1 << 18
-COLLECTION = 4_096
+COLLECTION = 512
 
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -40,10 +41,11 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def stretches(units: list[bytes]) -> tuple[np.ndarray, ...]:
-    """``(unit, start, width, seed, whole)`` arrays for all strings of 100 bytes in ``units``.
+    """``(unit, start, width, at, seed, whole)`` arrays for all strings of 100 bytes in ``units``.
 
     A stretch is a run of neighbouring strings with the same seed: it begins at
-    byte ``start``, holds ``width + 1`` strings, and ``whole`` is its hash.
+    byte ``start`` and holds ``width + 1`` strings, its seed begins ``at`` bytes
+    later, and ``whole`` is its hash.
     """
     sizes = np.array([len(u) for u in units])
     ends = np.cumsum(sizes)
@@ -63,7 +65,22 @@ def stretches(units: list[bytes]) -> tuple[np.ndarray, ...]:
     first, last = starts[at], starts[np.append(at[1:], len(starts)) - 1] if len(at) else starts
     whole = _joined(_joined(h64[first], h64[np.minimum(first + 52, last + 36)]), h64[last + 36] + (last - first).astype(np.uint64))
     unit = np.searchsorted(ends, first, side="right")
-    return unit, first - (ends - sizes)[unit], last - first, seeds[place[at]], whole
+    return unit, first - (ends - sizes)[unit], last - first, place[at] - first, seeds[place[at]], whole
+
+
+def _shared_prefixes(shared: np.ndarray, before: np.ndarray, order: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Prefix that the suffixes begun by the symbols at ``order[at]`` share with the ones above them.
+
+    It is one symbol and the least prefix shared between the two places, where the
+    same symbol stands next; the spans to look through are therefore short.
+    """
+    out = np.zeros(len(at), np.int64)
+    low, high = order[np.maximum(at - 1, 0)], order[at]
+    same = np.flatnonzero((at > 0) & (before[low] == before[high]))
+    if len(same):
+        spans = np.stack([low[same] + 1, high[same] + 1], axis=1).ravel()
+        out[same] = 1 + np.minimum.reduceat(np.append(shared, shared[:1]), spans)[::2].astype(np.int64)
+    return out
 
 
 def repeated_strings(texts: list[bytes], shortest: int = SHORTEST) -> tuple[np.ndarray, np.ndarray]:
@@ -80,87 +97,103 @@ def repeated_strings(texts: list[bytes], shortest: int = SHORTEST) -> tuple[np.n
         symbols[k, : len(t)] = np.frombuffer(t, np.uint8)[::-1].astype(np.uint16) + 1
     codes, dense = np.unique(symbols, return_inverse=True)
     symbols = dense.reshape(symbols.shape).astype(np.uint8 if len(codes) < 256 else np.uint16)
-    # suffixes in order: the symbol before each, its text and length, the prefix it shares with the one above
-    before, text, size = symbols[:, 0].copy(), np.arange(n, dtype=np.int32), np.zeros(n, np.uint8)
-    shared, latest = np.zeros(n, np.uint8), np.ones(n, bool)
+    # suffixes in order; a number holds text, length, shared prefix with the one above and the symbol before it
+    entries = np.arange(n, dtype=np.int64) << 32 | symbols[:, 0]
+    latest = np.arange(n)
     for length in range(1, symbols.shape[1]):
-        order = np.argsort(before, kind="stable")
-        order = order[np.searchsorted(before[order], 1) :]  # complete texts have no symbol left
-        fresh = np.flatnonzero(latest[order])
+        before = (entries & 0xFFFF).astype(symbols.dtype)
+        order = np.argsort(before, kind="stable")[len(before) - np.count_nonzero(before) :]  # complete texts have no symbol left
+        rank = np.full(len(before), -1)
+        rank[order] = np.arange(len(order))
+        fresh = np.sort(rank[latest])
+        fresh = fresh[np.searchsorted(fresh, 0) :]
         if not len(fresh):
             break
-        table = [shared]
-        while 1 << len(table) <= len(shared):
-            half = 1 << (len(table) - 1)
-            table.append(np.minimum(table[-1][:-half], table[-1][half:]))
-
-        def common(at: np.ndarray) -> np.ndarray:
-            """Prefix that the suffixes begun by ``order[at]`` and the entry above it share."""
-            out = np.zeros(len(at), np.uint8)
-            near = at[(at > 0) & (at < len(order))]
-            low, high = order[near - 1], order[near]
-            same = before[low] == before[high]
-            near, low, high = near[same], low[same] + 1, high[same]
-            level = np.frexp(high - low + 1)[1] - 1
-            least = np.empty(len(near), np.uint8)
-            for k in np.unique(level):
-                of = level == k
-                least[of] = np.minimum(table[k][low[of]], table[k][high[of] + 1 - (1 << k)])
-            out[np.searchsorted(at, near)] = least + 1
-            return out
-
-        owners, below = text[order[fresh]], fresh[fresh + 1 < len(order)] + 1
-        after = common(below)
-        added = np.zeros(len(before) + len(fresh), bool)
-        added[n + fresh] = True
-        grown = []
-        for old, new in ((before, symbols[owners, length]), (text, owners), (size, length), (shared, common(fresh))):
-            both = np.empty(len(added), old.dtype)
-            both[~added], both[added] = old, new
-            grown.append(both)
-        before, text, size, shared = grown
-        shared[n + below] = after
-        latest = added
+        below = fresh[fresh + 1 < len(order)] + 1
+        shared = _shared_prefixes((entries >> 16 & 0xFF).astype(np.uint8), before, order, np.concatenate([fresh, below]))
+        owners = entries[order[fresh]] >> 32
+        latest = n + fresh
+        old = np.ones(len(entries) + len(fresh), bool)
+        old[latest] = False
+        grown = np.empty(len(old), np.int64)
+        grown[old] = entries
+        grown[latest] = owners << 32 | length << 24 | shared[: len(fresh)] << 16 | symbols[owners, length]
+        grown[n + below] = grown[n + below] & ~0xFF0000 | shared[len(fresh) :] << 16
+        entries = grown
+    shared, size = entries >> 16 & 0xFF, entries >> 24 & 0xFF
     group = np.cumsum(shared < shortest)
     long = np.flatnonzero(size >= shortest)
-    group, text = group[long], text[long].astype(np.int64)
+    group, text = group[long], entries[long] >> 32
     start = lengths[text] - size[long]
     by = np.lexsort((start, text, group))
     later = by[1:][np.diff(group[by]) == 0]
     return text[later], start[later]
 
 
+def _sharing(said: list[bytes], at: list[int]) -> np.ndarray:
+    """Which stretches can share a string of 100 bytes with another one.
+
+    Such a string reaches at least 34 bytes beyond the seed on one side or the
+    other, so the two stretches have the seed and those bytes in common.
+    """
+    reach = (SHORTEST - SEED) // 2
+    left = [t[a - reach : a + SEED] if a >= reach else None for t, a in zip(said, at)]
+    right = [t[a : a + SEED + reach] if a + SEED + reach <= len(t) else None for t, a in zip(said, at)]
+    lefts, rights = Counter(left), Counter(right)
+    return np.array([(x is not None and lefts[x] > 1) or (y is not None and rights[y] > 1) for x, y in zip(left, right)], bool)
+
+
 def _runs(places: np.ndarray) -> Iterator[tuple[int, int]]:
     """First and last of each run of neighbouring numbers."""
     for run in np.split(places, np.flatnonzero(np.diff(places) != 1) + 1) if len(places) else ():
         yield int(run[0]), int(run[-1])
 
 
+def _copies(doc_id: np.ndarray, start: np.ndarray, seed: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Rows whose whole stretch also stands in an earlier row of the same batch."""
+    key = seed * np.uint64(0x9E3779B97F4A7C15) ^ whole
+    by = np.argsort(key, kind="stable")
+    same = key[by][1:] == key[by][:-1]
+    rows = by[np.append(same, False) | np.append(False, same)]
+    rows = rows[np.lexsort((start[rows], doc_id[rows], whole[rows], seed[rows]))]
+    return rows[1:][(seed[rows][1:] == seed[rows][:-1]) & (whole[rows][1:] == whole[rows][:-1])]
+
+
 def _stretch_table(docs: DataFrame) -> DataFrame:
-    fields = [("doc_id", pa.int64()), ("start", pa.int32()), ("width", pa.int16()), ("seed", pa.int64()), ("whole", pa.int64())]
+    """All stretches of ``docs``; those known to be copies have no ``whole`` and a seed of their own.
+
+    A batch tells its copies itself, so that a passage that very many documents
+    share does not bring all its places to the task that compares its seed.
+    """
+    fields = [("doc_id", pa.int64()), ("start", pa.int32()), ("width", pa.int16()), ("at", pa.int16()), ("seed", pa.int64()), ("whole", pa.int64())]
     schema = pa.schema(fields)
 
-    def rows(doc_ids: list[int], bases: list[int], units: list[bytes]) -> pa.RecordBatch:
-        unit, start, width, seed, whole = stretches(units)
-        return batch(schema, (np.array(doc_ids)[unit], (np.array(bases)[unit] + start).astype(np.int32), width.astype(np.int16), seed.view(np.int64), whole.view(np.int64)))
+    def found(units: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
+        unit, start, *rest = stretches([u[2] for u in units])
+        return np.array([u[0] for u in units])[unit], np.array([u[1] for u in units])[unit] + start, *rest
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: tuple[list, list, list] = [], [], []
-        size = 0
         for b in batches:
+            parts, waiting, size = [], [], 0
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
                 data = (text.as_py() or "").encode()
                 for base in range(0, len(data) - SHORTEST + 1, CHUNK):
-                    for held, value in zip(waiting, (doc_id, base, data[base : base + CHUNK + SHORTEST - 1])):
-                        held.append(value)
-                    size += len(waiting[2][-1])
+                    waiting.append((doc_id, base, data[base : base + CHUNK + SHORTEST - 1]))
+                    size += len(waiting[-1][2])
                     if size >= CHUNK:
-                        yield rows(*waiting)
-                        waiting, size = ([], [], []), 0
-        if size:
-            yield rows(*waiting)
+                        parts.append(found(waiting))
+                        waiting, size = [], 0
+            if waiting:
+                parts.append(found(waiting))
+            if parts:
+                doc_id, start, width, at, seed, whole = map(np.concatenate, zip(*parts))
+                copies = _copies(doc_id, start, seed, whole)
+                seed[copies] = _joined(doc_id[copies].astype(np.uint64), start[copies].astype(np.uint64))
+                missing = np.zeros(len(whole), bool)
+                missing[copies] = True
+                yield batch(schema, (doc_id, start.astype(np.int32), width.astype(np.int16), at.astype(np.int16), seed.view(np.int64), pa.array(whole.view(np.int64), mask=missing)))
 
-    return docs.mapInArrow(run, "doc_id long, start int, width short, seed long, whole long")
+    return docs.mapInArrow(run, "doc_id long, start int, width short, at short, seed long, whole long")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -177,9 +210,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _cut(packed: DataFrame, wanted: DataFrame, as_strings: bool) -> DataFrame:
     """The text of the stretches in ``wanted``, or each of their strings of 100 bytes as its digest."""
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width", "seed")).alias("places"))
-    kind = pa.binary()
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("seed", pa.int64()), ("said", kind)])
+    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width", "at", "seed")).alias("places"))
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("at", pa.int16()), ("seed", pa.int64()), ("said", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
@@ -189,12 +221,12 @@ def _cut(packed: DataFrame, wanted: DataFrame, as_strings: bool) -> DataFrame:
                 for p in found.as_py():
                     first, end = p["start"], p["start"] + p["width"] + SHORTEST
                     if as_strings:
-                        out += [(doc_id, k, p["seed"], hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest()) for k in range(first, end - SHORTEST + 1)]
+                        out += [(doc_id, k, p["at"], p["seed"], hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest()) for k in range(first, end - SHORTEST + 1)]
                     else:
-                        out.append((doc_id, first, p["seed"], text[first:end]))
+                        out.append((doc_id, first, p["at"], p["seed"], text[first:end]))
                 yield batch(schema, list(zip(*out)))
 
-    return packed.join(places, "doc_id").mapInArrow(run, "doc_id long, start int, seed long, said binary")
+    return packed.join(places, "doc_id").mapInArrow(run, "doc_id long, start int, at short, seed long, said binary")
 
 
 def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
@@ -202,19 +234,19 @@ def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
     same_seed = Window.partitionBy("seed").orderBy("whole", "doc_id", "start")
     everywhere = same_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = _stretch_table(docs).withColumns({
-        "copy": F.coalesce(F.col("whole") == F.lag("whole").over(same_seed), F.lit(False)),
-        "varied": F.first("whole").over(everywhere) != F.last("whole").over(everywhere),
+        "copy": F.col("whole").isNull() | F.coalesce(F.col("whole") == F.lag("whole").over(same_seed), F.lit(False)),
+        "varied": F.coalesce(F.first("whole").over(everywhere) != F.last("whole").over(everywhere), F.lit(False)),
     })
     marked = staged(marked.where("copy or varied").drop("whole"), "stretches")
     copies = marked.where("copy").select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("width")).alias("last"))
 
-    varied = marked.where("varied and not copy").select("doc_id", "start", "width", "seed")
-    frequent = staged(varied.groupBy("seed").count().where(F.col("count") > COLLECTION // 4).select("seed"), "frequent-seeds")
+    varied = marked.where("varied and not copy").select("doc_id", "start", "width", "at", "seed")
+    frequent = staged(varied.groupBy("seed").count().where(F.col("count") > COLLECTION).select("seed"), "frequent-seeds")
     said = staged(_cut(packed, varied.join(frequent, "seed", "left_anti"), as_strings=False), "varied-stretches")
     groups = max(1, said.count() // COLLECTION)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["doc_id", "start"], ignore_index=True)
+        pdf = pdf[_sharing(pdf["said"].tolist(), pdf["at"].tolist())].sort_values(["doc_id", "start"], ignore_index=True)
         text, start = repeated_strings(pdf["said"].tolist())
         doc_id, base, out = pdf["doc_id"].to_numpy(), pdf["start"].to_numpy(np.int64), []
         by = np.lexsort((start, text))

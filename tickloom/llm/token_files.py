@@ -35,8 +35,9 @@ SCALE_BITS = 20
 LANES = 2_048
 CHECKPOINT_STEPS = 256
 BLOCK_STEPS = 1_024
-LOW = np.uint64(1 << 31)
-WORD = np.uint64(32)
+#: Coder states lie from 2^20 up to 2^52, which doubles hold exactly, so that float division is exact.
+STATE_BITS = 52
+WORD_BITS = 32
 
 FRAMES = "part int, number int, n_tokens long, frame binary"
 
@@ -59,27 +60,26 @@ def encode_block(symbols: np.ndarray, freq: np.ndarray, ids: np.ndarray) -> tupl
     """Directory entry and data of one block; ``symbols`` index ``freq``, ``ids`` are what they stand for."""
     lanes = int(min(LANES, max(1, len(symbols) // 64)))
     steps = -(-len(symbols) // lanes)
-    before = (np.cumsum(freq) - freq).astype(np.uint64)
-    freq = freq.astype(np.uint64)
-    state = np.full(lanes, LOW, np.uint64)
+    before = np.cumsum(freq) - freq
+    state = np.full(lanes, 1 << SCALE_BITS, np.int64)
     words: list[np.ndarray] = []
     points: list[tuple[int, np.ndarray]] = []
     written = 0
     for step in range(steps - 1, -1, -1):
         s = symbols[step * lanes : (step + 1) * lanes]
         f, x = freq[s], state[: len(s)]
-        spill = x >= f << np.uint64(63 - SCALE_BITS)
-        out = (x[spill] & np.uint64(0xFFFFFFFF)).astype("<u4")
+        spill = np.flatnonzero(x >= f << (STATE_BITS - SCALE_BITS))
+        out = x[spill].astype("<u4")
         words.append(out)
         written += len(out)
-        x = np.where(spill, x >> WORD, x)
-        whole = x // f
-        state[: len(s)] = (whole << np.uint64(SCALE_BITS)) + (x - whole * f) + before[s]
+        x[spill] >>= WORD_BITS
+        whole = (x / f).astype(np.int64)
+        x += whole * ((1 << SCALE_BITS) - f) + before[s]
         if step % CHECKPOINT_STEPS == 0:
             points.append((written, state.copy()))
     points.reverse()
     checks = [zlib.crc32(ids[k * lanes * CHECKPOINT_STEPS : (k + 1) * lanes * CHECKPOINT_STEPS].astype("<u4").tobytes()) for k in range(len(points))]
-    data = b"".join([*(p[1].astype("<u8").tobytes() for p in points), *(w.tobytes() for w in reversed(words))])
+    data = b"".join([*(p[1].astype("<i8").tobytes() for p in points), *(w.tobytes() for w in reversed(words))])
     return {"tokens": len(symbols), "lanes": lanes, "bytes": len(data), "words": [written - p[0] for p in points], "crc32": checks}, data
 
 
@@ -89,16 +89,16 @@ def decode_block(entry: dict, data: bytes, freq: np.ndarray, symbol_ids: np.ndar
     last = len(entry["words"]) if last is None else last
     words = np.frombuffer(data, "<u4", offset=8 * lanes * len(entry["words"]))
     slot_symbol = np.repeat(np.arange(len(freq)), freq)
-    before, freq = (np.cumsum(freq) - freq).astype(np.uint64), freq.astype(np.uint64)
-    state = np.frombuffer(data, "<u8", lanes, 8 * lanes * first).astype(np.uint64)
+    before = np.cumsum(freq) - freq
+    state = np.frombuffer(data, "<i8", lanes, 8 * lanes * first).astype(np.int64)
     at, out = entry["words"][first], []
     for step in range(first * CHECKPOINT_STEPS, min(last * CHECKPOINT_STEPS, -(-total // lanes))):
         x = state[: total - step * lanes]
-        slot = x & np.uint64((1 << SCALE_BITS) - 1)
+        slot = x & ((1 << SCALE_BITS) - 1)
         s = slot_symbol[slot]
-        x = freq[s] * (x >> np.uint64(SCALE_BITS)) + slot - before[s]
-        short = np.flatnonzero(x < LOW)
-        x[short] = x[short] << WORD | words[at : at + len(short)]
+        x = freq[s] * (x >> SCALE_BITS) + slot - before[s]
+        short = np.flatnonzero(x < 1 << SCALE_BITS)
+        x[short] = x[short] << WORD_BITS | words[at : at + len(short)]
         at += len(short)
         state[: len(x)] = x
         out.append(s)

@@ -104,7 +104,8 @@ class VerdictModel:
 
 def fit_words(pages: DataFrame, limit: int = WORD_PAGES) -> WordSplitter:
     """Word counts of up to ``limit`` pages' visible text, drawn by a hash of their id."""
-    drawn = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(limit)
+    ids = pages.where("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(limit)
+    drawn = pages.join(F.broadcast(ids), "page_id", "left_semi")  # no more than ``limit`` ids
     visible = F.regexp_replace("html", r"(?s)<(script|style).*?</\1>|<[^>]*>|&\w+;", " ")
     words = drawn.select(F.explode(F.regexp_extract_all(F.lower(visible), F.lit(r"(\p{L}{2,})"), F.lit(1))).alias("word"))
     return WordSplitter({r[0]: r[1] for r in words.groupBy("word").count().toLocalIterator()})
