@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = ("bar_feed", "assets", "signal_scores", "vendor_files", "vendor_cells", "strategy_params")
+
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
@@ -66,3 +70,13 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key, rtol=
 
 def spark_pdf(df) -> pd.DataFrame:
     return pd.DataFrame(df.collect(), columns=df.columns) if df.columns else pd.DataFrame()
+
+
+def duck_for(data_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -1,13 +1,11 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from compare import duck_for
 from tickloom.session import build_session
 
-TABLES = ("bar_feed", "assets", "signal_scores", "vendor_files", "vendor_cells", "strategy_params")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -46,16 +44,6 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_for(data_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)

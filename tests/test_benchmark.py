@@ -91,16 +91,18 @@ def test_rolling_correlation_matches_brute_force(spark):
     assert_frames_match(got, want, KEY, rtol=1e-9, atol=1e-12)
 
 
-def test_rolling_correlation_without_broadcast(spark, monkeypatch):
+def test_rolling_correlation_without_broadcast(spark, request):
     feed = _built_rows()
-    monkeypatch.setattr(benchmark.ops, "BROADCAST_MAX_ROWS", 3)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold))
     got = spark_pdf(benchmark.rolling_correlation_to_benchmark(spark, _write_feed(spark, feed)))
     assert_frames_match(got, _brute(feed), KEY, rtol=1e-9, atol=1e-12)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_rolling_correlation_matches_reference_sql(spark, folder, request):
-    from conftest import duck_for
+    from compare import duck_for
 
     data_dir = request.getfixturevalue(folder)
     got = spark_pdf(benchmark.rolling_correlation_to_benchmark(spark, data_dir))

@@ -72,7 +72,7 @@ def test_drift_matches_reference_sql(spark, sf001, duck001):
 
 
 def test_drift_matches_reference_sql_on_odd_rows(spark, odd_dir):
-    from conftest import duck_for
+    from compare import duck_for
 
     got = spark_pdf(drift_plan.feature_drift_by_period(spark, odd_dir))
     want = duck_for(odd_dir).execute(FEATURE_DRIFT_BY_PERIOD).df()

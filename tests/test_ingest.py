@@ -59,3 +59,16 @@ def test_ingest_job_writes_and_rejects_empty_runs(spark, sf0001, tmp_out):
     assert status.count() == spark.read.parquet(f"{sf0001}/vendor_files.parquet").count()
     back = spark.read.parquet(f"{tmp_out}/vendor_bars")
     assert back.count() == pi.ingest_vendor_files(spark, sf0001).count()
+
+
+def test_vendor_times_do_not_move_with_the_session_clock(spark):
+    from tickloom.sources.vendor import parse_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        cells = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-03-10T02:30:00",), ("2019-02-30",), ("junk",)], "t string")
+        got = [r[0] for r in cells.select(parse_time(cells.t).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2024-03-10 02:30:00", "2024-03-10 02:30:00", None, None]

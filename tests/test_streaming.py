@@ -107,3 +107,15 @@ def test_ema_path_equals_the_recurrence(start, n):
         e = v if e is None else (1 - 2 / 27) * e + 2 / 27 * v
         want.append(e)
     assert np.allclose(sf.ema_path(x, 2 / 27, start), np.array(want), rtol=1e-13, atol=0)
+
+
+def test_merges_into_a_daily_table_keep_untouched_rows(spark, tmp_path):
+    where = f"file://{tmp_path}/bars"
+
+    def bars(rows):
+        return spark.createDataFrame(rows, "symbol string, interval string, day string, close double").selectExpr("symbol", "interval", "cast(day as timestamp_ntz) as bar_time", "close")
+
+    for rows in ([("A", "1d", "2024-01-02", 1.0), ("B", "1d", "2024-01-03", 2.0)], [("A", "1d", "2024-01-02", 5.0)], [("C", "1d", "2024-01-04", 3.0)]):
+        su.merge_into(where, bars(rows), su.BAR_KEY)
+    got = {(r.symbol, r.interval, r.close) for r in su.read_merged(spark, where).collect()}
+    assert got == {("A", "1d", 5.0), ("B", "1d", 2.0), ("C", "1d", 3.0)}

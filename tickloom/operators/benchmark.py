@@ -29,9 +29,6 @@ from tickloom.operators.series import SERIES_KEYS
 CORR_ROWS = 60
 STRENGTH_ROWS = 20
 
-#: Most benchmark rows that are broadcast (one bar a day for over a thousand years).
-BROADCAST_MAX_ROWS = 400_000
-
 
 def _full(x: Column, frame, n: int, agg: Column) -> Column:
     return F.when(F.count(x).over(frame) == n, agg.over(frame))
@@ -40,7 +37,6 @@ def _full(x: Column, frame, n: int, agg: Column) -> Column:
 def relative_to_benchmark(
     series: DataFrame,
     benchmark: DataFrame,
-    broadcast_benchmark: bool,
     keys: Sequence[str] = SERIES_KEYS,
     corr_rows: int = CORR_ROWS,
     strength_rows: int = STRENGTH_ROWS,
@@ -48,8 +44,6 @@ def relative_to_benchmark(
     """``corr_60`` and ``rel_strength_20`` of each series against ``benchmark`` (bar_time, close)."""
     keys = list(keys)
     bench = benchmark.select("bar_time", F.col("close").alias("_bclose"))
-    if broadcast_benchmark:
-        bench = F.broadcast(bench)
     joined = series.select(*keys, "bar_time", "close").join(bench, "bar_time", "inner")
     w = Window.partitionBy(*keys).orderBy("bar_time")
     returns = joined.select(

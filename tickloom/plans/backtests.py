@@ -24,10 +24,6 @@ from tickloom.sources.tables import SIGNAL_SCORES, STRATEGY_PARAMS, read_table,
 KEY = (*SERIES_KEYS, "bar_time")
 LEDGER_COLUMNS = ("close", "proba", "ret", "position", "cost", "strat_cum", "bh_cum")
 
-#: Largest settings table joined to every scored bar in one go; settings are a
-#: small fixed grid, and a bigger table is a sign of a wrong input.
-MAX_PARAM_ROWS = 10_000
-
 #: Annual volatility target and leverage cap of the sized backtest.
 VOL_TARGET = 0.2
 MAX_LEVERAGE = 2.0
@@ -121,25 +117,20 @@ def buy_and_hold_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _params(spark: SparkSession, data_dir: str) -> DataFrame:
     params = read_table(spark, data_dir, STRATEGY_PARAMS)
-    n = params.count()
-    if n > MAX_PARAM_ROWS:
-        raise ValueError(f"strategy settings table has {n} rows, more than the {MAX_PARAM_ROWS} a grid run takes")
-    return F.broadcast(
-        params.select(
-            "param_id",
-            F.col("threshold_long").alias("_long"),
-            F.col("threshold_short").alias("_short"),
-            (F.coalesce(F.col("tx_cost_bps"), F.lit(0.0)) / 10_000.0).alias("_cost"),
-            F.coalesce(F.col("periods_per_year"), F.lit(PERIODS_PER_YEAR)).cast("double").alias("_periods"),
-        )
+    return params.select(
+        "param_id",
+        F.col("threshold_long").alias("_long"),
+        F.col("threshold_short").alias("_short"),
+        (F.coalesce(F.col("tx_cost_bps"), F.lit(0.0)) / 10_000.0).alias("_cost"),
+        F.coalesce(F.col("periods_per_year"), F.lit(PERIODS_PER_YEAR)).cast("double").alias("_periods"),
     )
 
 
 def grid_metrics(window: DataFrame, params: DataFrame) -> DataFrame:
     """Metrics per (setting, series) of the ledger under each stored setting.
 
-    Every scored bar meets every setting: the settings table is a fixed grid
-    whose size is checked before it is broadcast.
+    Every scored bar meets every setting; Spark broadcasts the settings if their
+    measured size allows it.
     """
     keys = ["param_id", *SERIES_KEYS]
     rows = led.ledger(window.join(params, how="cross"), keys=keys, long=F.col("_long"), short=F.col("_short"), cost=F.col("_cost"))
@@ -187,7 +178,7 @@ def model_tag_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = scores.select("model_tag").distinct()
     window = splits.test_slice(build_features(spark, data_dir).select(*KEY, "close"))
     current = sc.latest_scores(scores).select(*KEY, "model_tag", "proba")
-    per_tag = window.join(F.broadcast(tags), how="cross").join(current, [*KEY, "model_tag"], "left")
+    per_tag = window.join(tags, how="cross").join(current, [*KEY, "model_tag"], "left")
     keys = [*SERIES_KEYS, "model_tag"]
     return led.metrics(led.ledger(per_tag, keys=keys), keys=keys).select(*keys, *led.METRIC_COLUMNS)
 

@@ -21,6 +21,5 @@ def rolling_correlation_to_benchmark(
         "symbol", "interval", "bar_time", "close"
     )
     bench = daily.filter(F.col("symbol") == benchmark_symbol).select("bar_time", "close")
-    small = bench.limit(ops.BROADCAST_MAX_ROWS + 1).count() <= ops.BROADCAST_MAX_ROWS
     others = daily.filter(F.col("symbol") != benchmark_symbol)
-    return ops.relative_to_benchmark(others, bench, broadcast_benchmark=small)
+    return ops.relative_to_benchmark(others, bench)

@@ -105,11 +105,7 @@ def resolve_headers(files: DataFrame) -> DataFrame:
 def parse_time(text: Column) -> Column:
     """A valid calendar date (optionally with a time) as a zone-less timestamp, else NULL."""
     t = F.trim(text)
-    normal = F.regexp_replace(t, "T", " ")
-    parsed = F.when(
-        F.length(normal) > 10, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss"))
-    ).otherwise(F.try_to_timestamp(normal, F.lit("yyyy-MM-dd")))
-    return F.when(t.rlike(DATE_PATTERN), parsed.cast("timestamp_ntz"))
+    return F.when(t.rlike(DATE_PATTERN), F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
 
 
 def parse_number(text: Column) -> Column:

@@ -12,9 +12,9 @@ table never loses or doubles an update.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +27,19 @@ BAR_KEY = ("symbol", "interval", "bar_time")
 SCORE_KEY = ("symbol", "interval", "bar_time", "model_tag")
 PARTITIONS = ("interval", "_month")
 
+#: Tasks, and so files, that a month of one interval is spread over.
+FILES_PER_PARTITION = 8
+
+
+def _stored(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame | None:
+    """The table with its declared types, or None if there is none yet; any path that Spark can read will do."""
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
 
 def merge_into(table_path: str, updates: DataFrame, key: Sequence[str]) -> None:
     """Replace the rows of ``updates``' keys in ``table_path`` and add new keys.
@@ -36,15 +49,15 @@ def merge_into(table_path: str, updates: DataFrame, key: Sequence[str]) -> None:
     """
     spark = updates.sparkSession
     updates = updates.withColumn("_month", F.trunc(F.to_date("bar_time"), "month"))
-    if os.path.exists(table_path) and os.listdir(table_path):
-        current = spark.read.parquet(table_path)
+    current = _stored(spark, table_path, updates.schema)
+    if current is not None:
         touched = updates.select(*PARTITIONS).distinct()
         kept = current.join(touched, list(PARTITIONS), "left_semi").join(updates.select(*key), list(key), "left_anti")
         merged = kept.unionByName(updates).checkpoint(eager=True)
     else:
         merged = updates
     (
-        merged.repartition(*PARTITIONS).write.mode("overwrite")
+        merged.repartition(*PARTITIONS, F.pmod(F.xxhash64(*key), F.lit(FILES_PER_PARTITION))).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path)
     )
 
