@@ -130,17 +130,21 @@ def repeated_strings(texts: list[bytes], shortest: int = SHORTEST) -> tuple[np.n
     return text[later], start[later]
 
 
-def _sharing(said: list[bytes], at: list[int]) -> np.ndarray:
+def _sharing(said: list[bytes], at: list[int], parts: int = 6) -> np.ndarray:
     """Which stretches can share a string of 100 bytes with another one.
 
-    Such a string reaches at least 34 bytes beyond the seed on one side or the
-    other, so the two stretches have the seed and those bytes in common.
+    Such a string reaches some way before the seed and the rest of its length beyond
+    it. For each range of that way, two stretches with the same string agree at
+    least from the range's low end to what its high end leaves after the seed.
     """
-    reach = (SHORTEST - SEED) // 2
-    left = [t[a - reach : a + SEED] if a >= reach else None for t, a in zip(said, at)]
-    right = [t[a : a + SEED + reach] if a + SEED + reach <= len(t) else None for t, a in zip(said, at)]
-    lefts, rights = Counter(left), Counter(right)
-    return np.array([(x is not None and lefts[x] > 1) or (y is not None and rights[y] > 1) for x, y in zip(left, right)], bool)
+    edges = np.linspace(0, SHORTEST - SEED + 1, parts + 1).astype(int).tolist()
+    found = np.zeros(len(said), bool)
+    for low, high in zip(edges, edges[1:]):
+        after = SHORTEST - high + 1
+        around = [t[a - low : a + after] if low <= a <= len(t) - after else None for t, a in zip(said, at)]
+        often = Counter(around)
+        found |= np.array([x is not None and often[x] > 1 for x in around], bool)
+    return found
 
 
 def _runs(places: np.ndarray) -> Iterator[tuple[int, int]]:
