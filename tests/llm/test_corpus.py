@@ -47,6 +47,26 @@ def test_removed_bytes_match_brute_force(spark, texts):
     assert repeats.without_repeats(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("collection", [repeats.COLLECTION, 3])
+def test_passages_with_many_surroundings_match_brute_force(spark, monkeypatch, collection):
+    monkeypatch.setattr(repeats, "COLLECTION", collection)  # a small one sends seeds the way of very frequent ones
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    made = []
+    for _ in range(40):
+        start = rng.randint(0, 200)
+        made.append(words(rng, 10) + passage[start : start + rng.randint(60, 180)] + words(rng, 10))
+    seen, want = set(), {}
+    for k, text in enumerate(made):
+        keep = np.ones(len(text), bool)
+        for i in range(len(text) - 99):
+            if text[i : i + 100] in seen:
+                keep[i : i + 100] = False
+            seen.add(text[i : i + 100])
+        want[k] = "".join(np.array(list(text))[keep])
+    assert {r.doc_id: r.kept for r in repeats.without_repeats(table(spark, made)).collect()} == want
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_suffix_array_finds_all_repeated_strings(seed):
     rng = random.Random(seed)

@@ -212,25 +212,62 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, packed binary")
 
 
-def _cut(packed: DataFrame, wanted: DataFrame, as_strings: bool) -> DataFrame:
-    """The text of the stretches in ``wanted``, or each of their strings of 100 bytes as its digest."""
+def _with_places(packed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts that have stretches in ``wanted``, with these stretches."""
     places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width", "at", "seed")).alias("places"))
+    return packed.join(places, "doc_id")
+
+
+def _cut(packed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of the stretches in ``wanted``."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("at", pa.int16()), ("seed", pa.int64()), ("said", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for b in batches:
             for doc_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
-                text, out = unpacker.decompress(data.as_py()), []
-                for p in found.as_py():
-                    first, end = p["start"], p["start"] + p["width"] + SHORTEST
-                    if as_strings:
-                        out += [(doc_id, k, p["at"], p["seed"], hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest()) for k in range(first, end - SHORTEST + 1)]
-                    else:
-                        out.append((doc_id, first, p["at"], p["seed"], text[first:end]))
+                text = unpacker.decompress(data.as_py())
+                out = [(doc_id, p["start"], p["at"], p["seed"], text[p["start"] : p["start"] + p["width"] + SHORTEST]) for p in found.as_py()]
                 yield batch(schema, list(zip(*out)))
 
-    return packed.join(places, "doc_id").mapInArrow(run, "doc_id long, start int, at short, seed long, said binary")
+    return _with_places(packed, wanted).mapInArrow(run, "doc_id long, start int, at short, seed long, said binary")
+
+
+def _settled(strings: list[tuple[bytes, int, int]]) -> list[tuple[int, int, int, bytes | None]]:
+    """``(doc_id, first, last, digest)`` from ``(digest, doc_id, start)``: one row for each different string.
+
+    The others repeat it, whatever the rest of the corpus holds; they come as runs
+    of places without a digest.
+    """
+    strings.sort()
+    again = [False, *(x[0] == y[0] for x, y in zip(strings, strings[1:]))]
+    runs: list[list[int]] = []
+    for doc_id, start in sorted(x[1:] for x, known in zip(strings, again) if known):
+        if runs and runs[-1][0] == doc_id and runs[-1][2] == start - 1:
+            runs[-1][2] = start
+        else:
+            runs.append([doc_id, start, start])
+    return [(doc_id, start, start, digest) for (digest, doc_id, start), known in zip(strings, again) if not known] + [(*r, None) for r in runs]
+
+
+def _single_strings(packed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All strings of 100 bytes in the stretches in ``wanted``, settled within blocks of them before any shuffle."""
+    schema = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("digest", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker, strings = zstandard.ZstdDecompressor(), []
+        for b in batches:
+            for doc_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
+                text = unpacker.decompress(data.as_py())
+                for p in found.as_py():
+                    strings += [(hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest(), doc_id, k) for k in range(p["start"], p["start"] + p["width"] + 1)]
+                    if len(strings) >= CHUNK:
+                        yield batch(schema, list(zip(*_settled(strings))))
+                        strings = []
+        if strings:
+            yield batch(schema, list(zip(*_settled(strings))))
+
+    return _with_places(packed, wanted).mapInArrow(run, "doc_id long, first int, last int, digest binary")
 
 
 def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
@@ -246,7 +283,7 @@ def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
 
     varied = marked.where("varied and not copy").select("doc_id", "start", "width", "at", "seed")
     frequent = staged(varied.groupBy("seed").count().where(F.col("count") > COLLECTION).select("seed"), "frequent-seeds")
-    said = staged(_cut(packed, varied.join(frequent, "seed", "left_anti"), as_strings=False), "varied-stretches")
+    said = staged(_cut(packed, varied.join(frequent, "seed", "left_anti")), "varied-stretches")
     groups = max(1, said.count() // COLLECTION)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -264,10 +301,12 @@ def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
     compared = dealt.applyInPandas(compare, "doc_id long, first int, last int")
 
     # a seed with very many different surroundings is split into its single strings
-    strings = staged(_cut(packed, varied.join(frequent, "seed", "left_semi"), as_strings=True), "frequent-strings")
-    earliest = strings.groupBy("said").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    split = strings.join(earliest, "said").where(F.struct("doc_id", "start") != F.col("earliest")).select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
-    return copies.union(compared).union(split)
+    strings = staged(_single_strings(packed, varied.join(frequent, "seed", "left_semi")), "frequent-strings")
+    known = strings.where("digest is null").select("doc_id", "first", "last")
+    place = F.struct("doc_id", "first")
+    earliest = strings.where("digest is not null").groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    split = strings.join(earliest, "digest").where(place != F.col("earliest")).select("doc_id", "first", "last")
+    return copies.union(compared).union(known).union(split)
 
 
 def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
