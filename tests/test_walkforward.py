@@ -45,6 +45,21 @@ def test_failing_fold_is_skipped_not_fatal(spark, sf001):
     assert calls["n"] == 0
 
 
+def test_each_fold_is_fitted_once(spark, sf001, tmp_path):
+    log = str(tmp_path / "fits")
+
+    def counted(X, y):
+        with open(log, "a") as out:
+            out.write("x")
+        return wf.MajorityClass(X, y)
+
+    report, errors = pw.walk_forward_with(spark, sf001, counted)
+    folds = report.count()
+    assert folds and not errors.count()
+    with open(log) as seen:
+        assert len(seen.read()) == folds
+
+
 def test_empty_result_keeps_schema(spark, sf0001):
     features = build_features(spark, sf0001)
     _, report = wf.walk_forward_majority(features, min_train=10**9)

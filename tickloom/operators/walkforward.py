@@ -175,7 +175,8 @@ def walk_forward_learner(
     """Ledger rows, fold report and fold errors of a walk-forward with a pandas learner."""
     rows = materialize(fold_rows(features, k))
     sets = training_sets(rows, k, min_train).select(*SERIES_KEYS, "fold", "_role", "bar_time", "target", *feature_cols)
-    scored = sets.groupBy(*FOLD_KEYS).applyInPandas(pandas_fold_scorer(fit, feature_cols), SCORE_SCHEMA)
+    # several branches read the scores; stored once, each fold is fitted once
+    scored = materialize(sets.groupBy(*FOLD_KEYS).applyInPandas(pandas_fold_scorer(fit, feature_cols), SCORE_SCHEMA))
     errors = scored.filter(F.col("error").isNotNull()).select(*FOLD_KEYS, "error")
     good = scored.filter(F.col("error").isNull()).join(errors.select(*FOLD_KEYS), list(FOLD_KEYS), "left_anti")
     fold_scores = good.select(*FOLD_KEYS, "bar_time", F.col("proba").alias("_p"))
