@@ -178,6 +178,15 @@ def test_url_rules_and_words():
     assert urls.WordSplitter({"free": 9, "bets": 5, "be": 2}).split("freebets") == ["free", "bets"]
 
 
+def test_host_words_come_from_every_page(spark):
+    common = [(k, "https://example.org/", "<p>other words</p>") for k in range(3_000)]
+    rare = [(3_000 + k, f"https://Free{name}.example.com/", f"<b>free</b> {name}<script>freecasino</script>") for k, name in enumerate(["casino", "poker", "bingo"])]
+    splitter = urls.fit_words(spark.createDataFrame([*common, *rare, (4_000, None, None)], "page_id long, url string, html string"))
+    assert [splitter.split(f"free{name}") for name in ("casino", "poker", "bingo")] == [["free", "casino"], ["free", "poker"], ["free", "bingo"]]
+    whole = urls.WordSplitter({"other": 3_000, "words": 3_000, "free": 3, "casino": 1, "poker": 1, "bingo": 1})
+    assert splitter._unknown == whole._unknown and splitter._log == {w: whole._log[w] for w in ("free", "casino", "poker", "bingo")}
+
+
 def test_top_matches_are_exact(spark):
     rng = np.random.default_rng(3)
     made = rng.integers(-9, 9, (300, 6))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,8 +22,7 @@ from tickloom.llm.common import batch, read_corpus
 #: Host and start of the path, and the verdict for pages under them.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
-#: Pages whose text teaches the words, and pages with a rule that teach the verdicts, at most.
-WORD_PAGES = 2_000
+#: Pages with a rule that teach the verdicts, at most.
 RULED_PAGES = 20_000
 REMEMBERED_NAMES = 200_000
 
@@ -49,10 +49,13 @@ def fitting_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
 
 
 class WordSplitter:
-    """Splits a run of letters into its most likely words under a unigram model."""
+    """Splits a run of letters into its most likely words under a unigram model.
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        total = sum(counts.values()) + 1
+    ``others`` counts the running words of the same texts that ``counts`` leaves out.
+    """
+
+    def __init__(self, counts: dict[str, int], others: int = 0) -> None:
+        total = sum(counts.values()) + others + 1
         self._log = {w: math.log(n / total) for w, n in counts.items()}
         self._longest = max(map(len, counts), default=1)
         self._unknown = -math.log(total)
@@ -102,13 +105,28 @@ class VerdictModel:
         return math.exp(log.get("allow", -math.inf) - top) / sum(math.exp(x - top) for x in log.values())
 
 
-def fit_words(pages: DataFrame, limit: int = WORD_PAGES) -> WordSplitter:
-    """Word counts of up to ``limit`` pages' visible text, drawn by a hash of their id."""
-    ids = pages.where("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(limit)
-    drawn = pages.join(F.broadcast(ids), "page_id", "left_semi")  # no more than ``limit`` ids
+def host_runs(pages: DataFrame) -> DataFrame:
+    """``(word)``: every run of two letters or more within the different host names of ``pages(url)``."""
+    host = F.regexp_extract("url", r"^(?s:.*?)://([^/?#]*)", 1)
+    names = pages.select(F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host")).distinct()
+    names = names.select(F.explode(F.regexp_extract_all("host", F.lit(r"(\p{L}{2,})"), F.lit(1))).alias("name")).distinct()
+    starts = names.select("name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
+    runs = starts.select("name", "start", F.explode(F.expr("sequence(2, length(name) - start + 1)")).alias("size"))
+    return runs.select(F.expr("substring(name, start, size)").alias("word")).distinct()
+
+
+def fit_words(pages: DataFrame) -> WordSplitter:
+    """Word counts of all pages' visible text.
+
+    Only words that stand in some host name can ever be split off, so the model
+    holds these and the number of all others.
+    """
     visible = F.regexp_replace("html", r"(?s)<(script|style).*?</\1>|<[^>]*>|&\w+;", " ")
-    words = drawn.select(F.explode(F.regexp_extract_all(F.lower(visible), F.lit(r"(\p{L}{2,})"), F.lit(1))).alias("word"))
-    return WordSplitter({r[0]: r[1] for r in words.groupBy("word").count().toLocalIterator()})
+    words = pages.select(F.explode(F.regexp_extract_all(F.lower(visible), F.lit(r"(\p{L}{2,})"), F.lit(1))).alias("word"))
+    found = words.groupBy("word").count().join(host_runs(pages).withColumn("named", F.col("word")), "word", "left")
+    counts = {r[0]: r[1] for r in found.groupBy("named").agg(F.sum("count")).toLocalIterator()}
+    others = counts.pop(None, 0)
+    return WordSplitter(counts, others)
 
 
 def fit_verdicts(pages: DataFrame, splitter: WordSplitter, rules: dict[str, str] = RULES, limit: int = RULED_PAGES) -> VerdictModel:
