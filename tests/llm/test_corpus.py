@@ -204,3 +204,24 @@ def test_quotes_become_threads(spark):
     said = [(1, "Shall we meet?"), (2, "Yes, at noon.\n> shall  we meet?"), (3, "Fine\n> Yes, at noon.\n>> Shall we meet?"), (4, "Other"), (5, "> never said\nHm"), (6, None)]
     got = conversations.threads(spark.createDataFrame(said, "message_id long, text string")).collect()
     assert {(r.message_id, r.conversation_id, r.depth, r.text) for r in got} == {(1, 1, 0, "Shall we meet?"), (2, 1, 1, "Yes, at noon."), (3, 1, 2, "Fine"), (4, 4, 0, "Other"), (5, 5, 0, "Hm"), (6, 6, 0, "")}
+
+
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_equal_texts_are_told_apart_by_what_they_quote(spark, coalesced):
+    rng = random.Random(4)
+    chains, said, want = [], [], {}
+    for k in range(400):
+        above = rng.choice(chains[-20:]) if chains and rng.random() < 0.9 else []
+        chains.append([rng.choice(["Thanks", "Yes", "No", f"Point {k}"]), *above][:4])
+        said.append((k, "\n".join(">" * level + " " * (level > 0) + text for level, text in enumerate(chains[k]))))
+        quoted = chains[k][1:]
+        shared = {j: next((n for n, (a, b) in enumerate(zip(quoted, chains[j])) if a != b), min(len(quoted), len(chains[j]))) for j in range(k)}
+        want[k] = max((j for j in shared if quoted and shared[j]), key=lambda j: (shared[j], j), default=None)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesced)  # without it, equal texts spread over several ranges
+    try:
+        got = conversations.threads(spark.createDataFrame(said, "message_id long, text string")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.message_id: r.parent_id for r in got} == want

@@ -48,16 +48,61 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
     return passages.select("message_id", "level", _key(F.col("said")).alias("key")).where("key is not null")
 
 
+def _chains(level: Column, key: Column, said: Column) -> Column:
+    """``(depth, chain)`` structs: keys of a passage together with what is quoted up to ``depth`` levels below it.
+
+    ``said`` holds the ``(level, key)`` of all passages in the message, in order. A
+    message's own text is its passage at level zero, so a message and a whole quote
+    of it have the same chains.
+    """
+    below = F.filter(F.coalesce(said, F.array()), lambda x: x["level"] > level)
+    depths = F.array_union(F.array(F.lit(0)), F.transform(below, lambda x: x["level"] - level))
+
+    def chain(depth: Column) -> Column:
+        near = F.filter(below, lambda x: x["level"] <= level + depth)
+        return F.md5(F.concat_ws(" ", key, F.transform(near, lambda x: F.concat_ws(":", x["level"] - level, x["key"]))))
+
+    return F.transform(depths, lambda d: F.struct(d.alias("depth"), chain(d).alias("chain")))
+
+
+def _latest_before(rows: DataFrame) -> DataFrame:
+    """``rows(chain, message_id, original, ...)`` without an original, and the latest one before each in ``parent_id``.
+
+    Ranges of rows in order are looked through by themselves and handed the last
+    original of the ranges before, so that a very frequent text spreads over many tasks.
+    """
+    rows = staged(rows.repartitionByRange("chain", "message_id").withColumn("range", F.spark_partition_id()), "equal-texts")
+    inside = Window.partitionBy("range", "chain").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("chain").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy("chain", "range").agg(F.max("original").alias("end"))
+    carried = ends.select("chain", "range", F.max("end").over(before).alias("carried")).where("carried is not null")
+    found = rows.withColumn("latest", F.max("original").over(inside)).where("original is null").join(carried, ["chain", "range"], "left")
+    return found.withColumn("parent_id", F.coalesce("latest", "carried"))
+
+
 def answered(messages: DataFrame, own: DataFrame) -> DataFrame:
     """``(message_id, parent_id)``: the message that each one answers, where a quote tells.
 
     The nearest quoting level that leads to an earlier message decides, and the
-    latest such message if several stand there. Of messages with equal texts the
-    first is the one quoted.
+    latest such message if several stand there. Of earlier messages with equal
+    texts, the one is meant that itself quotes most of what the answer quotes at
+    deeper levels, and the latest of several such.
     """
-    originals = own.where("key is not null").groupBy("key").agg(F.min("message_id").alias("original"))
-    links = quoted_passages(messages).join(originals, "key").where("original < message_id")
-    return links.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), F.col("original")))["original"].alias("parent_id"))
+    passages = staged(quoted_passages(messages), "quotes")
+    said = passages.groupBy("message_id").agg(F.array_sort(F.collect_set(F.struct("level", "key"))).alias("said"))
+    originals = staged(own.where("key is not null").groupBy("key").agg(F.min("message_id").alias("original"), (F.count("*") > 1).alias("repeated")), "originals")
+    links = passages.join(originals, "key").where("original < message_id")
+    links = links.groupBy("message_id").agg(F.collect_set(F.struct("level", "key", "original", "repeated")).alias("links"))
+    nearest = F.filter("links", lambda x: x["level"] == F.array_min("links.level"))
+    links = staged(links.select("message_id", F.explode(nearest).alias("link")).select("message_id", "link.*"), "links")
+
+    asked = links.where("repeated").select("message_id", "level", "key", F.lit(None).cast("long").alias("original"))
+    equal = own.join(originals.where("repeated").select("key"), "key").select("message_id", F.lit(0).alias("level"), "key", F.col("message_id").alias("original"))
+    rows = asked.union(equal).join(said, "message_id", "left")
+    rows = rows.select("message_id", "key", "original", F.explode(_chains(F.col("level"), F.col("key"), F.col("said"))).alias("at")).select("message_id", "key", "original", "at.*")
+    told = _latest_before(rows).where("parent_id is not null").groupBy("message_id", "key").agg(F.max(F.struct("depth", "parent_id"))["parent_id"].alias("parent_id"))
+    found = links.where("not repeated").select("message_id", F.col("original").alias("parent_id")).union(told.select("message_id", "parent_id"))
+    return found.groupBy("message_id").agg(F.max("parent_id").alias("parent_id"))
 
 
 def threads(messages: DataFrame) -> DataFrame:
