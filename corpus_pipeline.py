@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.common import read_corpus, staged
+from tickloom.llm.common import read_corpus, staged, with_row_ids
 from tickloom.llm.decontamination import leaks
 from tickloom.llm.language import UNKNOWN, fit, predict
 from tickloom.llm.packing import packed_documents
-from tickloom.llm.repeats import without_repeats
+from tickloom.llm.repeats import kept_texts
 from tickloom.llm.simhash import near_duplicate_classes
 from tickloom.llm.tokens import tokenizer_path
 
@@ -21,15 +21,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate class."""
-    copies = near_duplicate_classes(docs).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each near-duplicate class."""
+    rows = with_row_ids(docs)
+    classes = near_duplicate_classes(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    copies = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages that an earlier document has out of the later ones' texts."""
-    kept = without_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    found = docs.join(kept, "doc_id", "left").withColumn("text", F.coalesce("kept", "text"))
+    rows = with_row_ids(docs)
+    kept = kept_texts(rows).where("n_removed > 0").select("row_id", "kept")
+    found = rows.join(kept, "row_id", "left").withColumn("text", F.coalesce("kept", "text"))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(F.col("kept").isNotNull(), F.length("kept").cast("long")).otherwise(F.col("n_chars")))
     return found.select(docs.columns)

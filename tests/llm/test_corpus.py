@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tickloom.llm import conversations, decontamination, language, licences, nearest, packing, repeats, simhash, token_files, urls
 from tickloom.llm.graph import connected_components
 from tickloom.llm.tokens import WordEncoder, tokenizer_path
@@ -67,6 +68,19 @@ def test_passages_with_many_surroundings_match_brute_force(spark, monkeypatch, c
     assert {r.doc_id: r.kept for r in repeats.without_repeats(table(spark, made)).collect()} == want
 
 
+def test_repeated_rows_keep_one_text(spark):
+    rng = random.Random(9)
+    first, second = words(rng, 60), words(rng, 60)
+    docs = spark.createDataFrame([(4, first), (4, first), (5, second), (5, words(rng, 60))], "doc_id long, text string")
+    got = repeats.without_repeats(docs).collect()
+    assert sorted(r.kept for r in got if r.doc_id == 4) == ["", first]
+    assert sum(r.n_removed for r in got if r.doc_id == 5) == 0 and len(got) == 4
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 5]
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sorted((r.doc_id, len(r.text)) for r in cut)[:2] == [(4, 0), (4, len(first))] and len(cut) == 4
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_suffix_array_finds_all_repeated_strings(seed):
     rng = random.Random(seed)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.streaming.common import scratch_location
 
@@ -26,6 +27,15 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text, ...)``, stored with a ``row_id`` of its own for every row.
+
+    Row ids rise with doc_id, so that work on them keeps the order of documents
+    and still tells rows with the same doc_id apart.
+    """
+    return staged(docs.orderBy("doc_id", F.xxhash64("text")).withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
 def batch(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
     """An Arrow batch from one list or array per field of ``schema``."""
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.common import batch, read_corpus, staged
+from tickloom.llm.common import batch, read_corpus, staged, with_row_ids
 
 SHORTEST = 100
 SEED = 32
@@ -153,13 +153,13 @@ def _runs(places: np.ndarray) -> Iterator[tuple[int, int]]:
         yield int(run[0]), int(run[-1])
 
 
-def _copies(doc_id: np.ndarray, start: np.ndarray, seed: np.ndarray, whole: np.ndarray) -> np.ndarray:
+def _copies(row_id: np.ndarray, start: np.ndarray, seed: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """Rows whose whole stretch also stands in an earlier row of the same batch."""
     key = seed * np.uint64(0x9E3779B97F4A7C15) ^ whole
     by = np.argsort(key, kind="stable")
     same = key[by][1:] == key[by][:-1]
     rows = by[np.append(same, False) | np.append(False, same)]
-    rows = rows[np.lexsort((start[rows], doc_id[rows], whole[rows], seed[rows]))]
+    rows = rows[np.lexsort((start[rows], row_id[rows], whole[rows], seed[rows]))]
     return rows[1:][(seed[rows][1:] == seed[rows][:-1]) & (whole[rows][1:] == whole[rows][:-1])]
 
 
@@ -169,7 +169,7 @@ def _stretch_table(docs: DataFrame) -> DataFrame:
     A batch tells its copies itself, so that a passage that very many documents
     share does not bring all its places to the task that compares its seed.
     """
-    fields = [("doc_id", pa.int64()), ("start", pa.int32()), ("width", pa.int16()), ("at", pa.int16()), ("seed", pa.int64()), ("whole", pa.int64())]
+    fields = [("row_id", pa.int64()), ("start", pa.int32()), ("width", pa.int16()), ("at", pa.int16()), ("seed", pa.int64()), ("whole", pa.int64())]
     schema = pa.schema(fields)
 
     def found(units: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
@@ -179,10 +179,10 @@ def _stretch_table(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             parts, waiting, size = [], [], 0
-            for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
+            for row_id, text in zip(b.column(0).to_pylist(), b.column(1)):
                 data = (text.as_py() or "").encode()
                 for base in range(0, len(data) - SHORTEST + 1, CHUNK):
-                    waiting.append((doc_id, base, data[base : base + CHUNK + SHORTEST - 1]))
+                    waiting.append((row_id, base, data[base : base + CHUNK + SHORTEST - 1]))
                     size += len(waiting[-1][2])
                     if size >= CHUNK:
                         parts.append(found(waiting))
@@ -190,51 +190,51 @@ def _stretch_table(docs: DataFrame) -> DataFrame:
             if waiting:
                 parts.append(found(waiting))
             if parts:
-                doc_id, start, width, at, seed, whole = map(np.concatenate, zip(*parts))
-                copies = _copies(doc_id, start, seed, whole)
-                seed[copies] = _joined(doc_id[copies].astype(np.uint64), start[copies].astype(np.uint64))
+                row_id, start, width, at, seed, whole = map(np.concatenate, zip(*parts))
+                copies = _copies(row_id, start, seed, whole)
+                seed[copies] = _joined(row_id[copies].astype(np.uint64), start[copies].astype(np.uint64))
                 missing = np.zeros(len(whole), bool)
                 missing[copies] = True
-                yield batch(schema, (doc_id, start.astype(np.int32), width.astype(np.int16), at.astype(np.int16), seed.view(np.int64), pa.array(whole.view(np.int64), mask=missing)))
+                yield batch(schema, (row_id, start.astype(np.int32), width.astype(np.int16), at.astype(np.int16), seed.view(np.int64), pa.array(whole.view(np.int64), mask=missing)))
 
-    return docs.mapInArrow(run, "doc_id long, start int, width short, at short, seed long, whole long")
+    return docs.mapInArrow(run, "row_id long, start int, width short, at short, seed long, whole long")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Texts compressed for the shuffle."""
-    schema = pa.schema([("doc_id", pa.int64()), ("packed", pa.binary())])
+    schema = pa.schema([("row_id", pa.int64()), ("packed", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for b in batches:
             yield batch(schema, (b.column(0), [packer.compress((t.as_py() or "").encode()) for t in b.column(1)]))
 
-    return docs.mapInArrow(run, "doc_id long, packed binary")
+    return docs.mapInArrow(run, "row_id long, packed binary")
 
 
 def _with_places(packed: DataFrame, wanted: DataFrame) -> DataFrame:
     """Texts that have stretches in ``wanted``, with these stretches."""
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width", "at", "seed")).alias("places"))
-    return packed.join(places, "doc_id")
+    places = wanted.groupBy("row_id").agg(F.collect_list(F.struct("start", "width", "at", "seed")).alias("places"))
+    return packed.join(places, "row_id")
 
 
 def _cut(packed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of the stretches in ``wanted``."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("at", pa.int16()), ("seed", pa.int64()), ("said", pa.binary())])
+    schema = pa.schema([("row_id", pa.int64()), ("start", pa.int32()), ("at", pa.int16()), ("seed", pa.int64()), ("said", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for b in batches:
-            for doc_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
+            for row_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
                 text = unpacker.decompress(data.as_py())
-                out = [(doc_id, p["start"], p["at"], p["seed"], text[p["start"] : p["start"] + p["width"] + SHORTEST]) for p in found.as_py()]
+                out = [(row_id, p["start"], p["at"], p["seed"], text[p["start"] : p["start"] + p["width"] + SHORTEST]) for p in found.as_py()]
                 yield batch(schema, list(zip(*out)))
 
-    return _with_places(packed, wanted).mapInArrow(run, "doc_id long, start int, at short, seed long, said binary")
+    return _with_places(packed, wanted).mapInArrow(run, "row_id long, start int, at short, seed long, said binary")
 
 
 def _settled(strings: list[tuple[bytes, int, int]]) -> list[tuple[int, int, int, bytes | None]]:
-    """``(doc_id, first, last, digest)`` from ``(digest, doc_id, start)``: one row for each different string.
+    """``(row_id, first, last, digest)`` from ``(digest, row_id, start)``: one row for each different string.
 
     The others repeat it, whatever the rest of the corpus holds; they come as runs
     of places without a digest.
@@ -242,93 +242,86 @@ def _settled(strings: list[tuple[bytes, int, int]]) -> list[tuple[int, int, int,
     strings.sort()
     again = [False, *(x[0] == y[0] for x, y in zip(strings, strings[1:]))]
     runs: list[list[int]] = []
-    for doc_id, start in sorted(x[1:] for x, known in zip(strings, again) if known):
-        if runs and runs[-1][0] == doc_id and runs[-1][2] == start - 1:
+    for row_id, start in sorted(x[1:] for x, known in zip(strings, again) if known):
+        if runs and runs[-1][0] == row_id and runs[-1][2] == start - 1:
             runs[-1][2] = start
         else:
-            runs.append([doc_id, start, start])
-    return [(doc_id, start, start, digest) for (digest, doc_id, start), known in zip(strings, again) if not known] + [(*r, None) for r in runs]
+            runs.append([row_id, start, start])
+    return [(row_id, start, start, digest) for (digest, row_id, start), known in zip(strings, again) if not known] + [(*r, None) for r in runs]
 
 
 def _single_strings(packed: DataFrame, wanted: DataFrame) -> DataFrame:
     """All strings of 100 bytes in the stretches in ``wanted``, settled within blocks of them before any shuffle."""
-    schema = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("digest", pa.binary())])
+    schema = pa.schema([("row_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("digest", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker, strings = zstandard.ZstdDecompressor(), []
         for b in batches:
-            for doc_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
+            for row_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
                 text = unpacker.decompress(data.as_py())
                 for p in found.as_py():
-                    strings += [(hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest(), doc_id, k) for k in range(p["start"], p["start"] + p["width"] + 1)]
+                    strings += [(hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest(), row_id, k) for k in range(p["start"], p["start"] + p["width"] + 1)]
                     if len(strings) >= CHUNK:
                         yield batch(schema, list(zip(*_settled(strings))))
                         strings = []
         if strings:
             yield batch(schema, list(zip(*_settled(strings))))
 
-    return _with_places(packed, wanted).mapInArrow(run, "doc_id long, first int, last int, digest binary")
+    return _with_places(packed, wanted).mapInArrow(run, "row_id long, first int, last int, digest binary")
 
 
 def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
-    """``(doc_id, first, last)``: runs of places where a string of 100 bytes starts that also starts earlier."""
-    same_seed = Window.partitionBy("seed").orderBy("whole", "doc_id", "start")
+    """``(row_id, first, last)``: runs of places where a string of 100 bytes starts that also starts earlier."""
+    same_seed = Window.partitionBy("seed").orderBy("whole", "row_id", "start")
     everywhere = same_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = _stretch_table(docs).withColumns({
         "copy": F.col("whole").isNull() | F.coalesce(F.col("whole") == F.lag("whole").over(same_seed), F.lit(False)),
         "varied": F.coalesce(F.first("whole").over(everywhere) != F.last("whole").over(everywhere), F.lit(False)),
     })
     marked = staged(marked.where("copy or varied").drop("whole"), "stretches")
-    copies = marked.where("copy").select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("width")).alias("last"))
+    copies = marked.where("copy").select("row_id", F.col("start").alias("first"), (F.col("start") + F.col("width")).alias("last"))
 
-    varied = marked.where("varied and not copy").select("doc_id", "start", "width", "at", "seed")
+    varied = marked.where("varied and not copy").select("row_id", "start", "width", "at", "seed")
     frequent = staged(varied.groupBy("seed").count().where(F.col("count") > COLLECTION).select("seed"), "frequent-seeds")
     said = staged(_cut(packed, varied.join(frequent, "seed", "left_anti")), "varied-stretches")
     groups = max(1, said.count() // COLLECTION)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf[_sharing(pdf["said"].tolist(), pdf["at"].tolist())].sort_values(["doc_id", "start"], ignore_index=True)
+        pdf = pdf[_sharing(pdf["said"].tolist(), pdf["at"].tolist())].sort_values(["row_id", "start"], ignore_index=True)
         text, start = repeated_strings(pdf["said"].tolist())
-        doc_id, base, out = pdf["doc_id"].to_numpy(), pdf["start"].to_numpy(np.int64), []
+        row_id, base, out = pdf["row_id"].to_numpy(), pdf["start"].to_numpy(np.int64), []
         by = np.lexsort((start, text))
         text, start = text[by], start[by]
         for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(text)) + 1) if len(text) else ():
             k = text[part[0]]
-            out += [(doc_id[k], base[k] + a, base[k] + b) for a, b in _runs(start[part])]
-        return pd.DataFrame(out, columns=["doc_id", "first", "last"])
+            out += [(row_id[k], base[k] + a, base[k] + b) for a, b in _runs(start[part])]
+        return pd.DataFrame(out, columns=["row_id", "first", "last"])
 
     dealt = said.withColumn("bucket", F.pmod(F.xxhash64("seed"), F.lit(groups))).groupBy("bucket")
-    compared = dealt.applyInPandas(compare, "doc_id long, first int, last int")
+    compared = dealt.applyInPandas(compare, "row_id long, first int, last int")
 
     # a seed with very many different surroundings is split into its single strings
     strings = staged(_single_strings(packed, varied.join(frequent, "seed", "left_semi")), "frequent-strings")
-    known = strings.where("digest is null").select("doc_id", "first", "last")
-    place = F.struct("doc_id", "first")
+    known = strings.where("digest is null").select("row_id", "first", "last")
+    place = F.struct("row_id", "first")
     earliest = strings.where("digest is not null").groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    split = strings.join(earliest, "digest").where(place != F.col("earliest")).select("doc_id", "first", "last")
+    split = strings.join(earliest, "digest").where(place != F.col("earliest")).select("row_id", "first", "last")
     return copies.union(compared).union(known).union(split)
 
 
-def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
-    """Every row of ``docs(doc_id, text)`` with repeated passages taken out.
-
-    Returns ``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` and, if asked for,
-    ``kept``, the remaining text; a character that a cut splits is left out there.
-    Strings are compared as UTF-8 within documents, and the earliest place, by
-    doc_id and then position, keeps its bytes. A null text is an empty one. Doc ids
-    must be unique; other columns are ignored.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    packed = _packed(docs)
-    removed = repeated_places(docs, packed).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    fields = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
+def kept_texts(rows: DataFrame, with_text: bool = True) -> DataFrame:
+    """What ``without_repeats`` tells of ``rows(row_id, text)``, whose row ids are stored and unique, under their row_id."""
+    rows = rows.select("row_id", "text")
+    packed = _packed(rows)
+    removed = repeated_places(rows, packed).groupBy("row_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    fields = [("row_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
     schema = pa.schema(fields + [("kept", pa.string())] * with_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for b in batches:
             rows = []
-            for doc_id, data, places in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
+            for row_id, data, places in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
                 text, spans = unpacker.decompress(data.as_py()), []
                 for p in sorted(places.as_py() or [], key=lambda p: p["first"]):
                     if spans and p["first"] <= spans[-1][1]:
@@ -337,11 +330,24 @@ def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
                         spans.append([p["first"], p["last"] + SHORTEST])
                 edges = [0, *(e for s in spans for e in s), len(text)]
                 kept = b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2]))
-                rows.append((doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))[: len(schema)])
+                rows.append((row_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))[: len(schema)])
             yield batch(schema, list(zip(*rows)) or [[]] * len(schema))
 
-    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * with_text
-    return packed.join(removed, "doc_id", "left").mapInArrow(run, result)
+    result = "row_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * with_text
+    return packed.join(removed, "row_id", "left").mapInArrow(run, result)
+
+
+def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
+    """Every row of ``docs(doc_id, text)`` with repeated passages taken out.
+
+    Returns ``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` and, if asked for,
+    ``kept``, the remaining text; a character that a cut splits is left out there.
+    Strings are compared as UTF-8 within documents, and the earliest place, by
+    doc_id and then position, keeps its bytes. A null text is an empty one. Rows with
+    the same doc_id are documents of their own; other columns are ignored.
+    """
+    rows = with_row_ids(docs.select(F.col("doc_id").cast("long"), F.col("text")))
+    return rows.select("row_id", "doc_id").join(kept_texts(rows, with_text), "row_id").drop("row_id")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
