@@ -15,8 +15,15 @@ from tickloom.llm.tokens import tokenizer_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without any letter."""
-    unknown = predict(docs, fit(docs)).where(F.col("lang_pred") == UNKNOWN)
+    """Drop documents in which no language can be told, such as those without any letter.
+
+    Without any labelled text there is nothing to tell languages by, and every
+    document with a letter stays.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    unknown = predict(docs, model).where(F.col("lang_pred") == UNKNOWN)
     return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

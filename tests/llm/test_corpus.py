@@ -170,6 +170,13 @@ def test_language_of_unseen_documents(spark):
     assert language.fit(table(spark, [])).predict("any text") == ("und", 0.0)
 
 
+def test_pipeline_keeps_documents_without_any_label(spark, tmp_path):
+    rng = random.Random(6)
+    table(spark, [words(rng, 80), words(rng, 80), "12 345", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, words(rng, 20))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == {0, 1}
+
+
 def test_leaks_in_any_order(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(7, item), (8, None), (9, "short one")], "item_id long, text string")
