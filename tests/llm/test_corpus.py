@@ -128,9 +128,11 @@ def test_word_encoder_equals_whole_text(name, keeps_blanks, texts):
     from tokenizers import Tokenizer
 
     whole, by_word = Tokenizer.from_file(tokenizer_path(name)), WordEncoder(tokenizer_path(name), keeps_blanks)
-    whole.encode_special_tokens = True
-    for text in [*filter(None, texts), " a  b\n\nc ", "x \ny", "a\tb, c.", "Don't. I'll", "ΣΑΣ İ É", "<|endoftext|> 12 345"]:
-        assert by_word.ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text[:40]
+    rng = random.Random(11)
+    parts = [" ", " ", " ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "HEPS\u0130", "e\u0301", "\u0301", "\u03a3\u0391\u03a3", "Don't", "'s", ",", ".", "12", "\u00bd", "\u4e2d\u6587", "<|endoftext|>", "<|startoftext|>", "house", "\u00c9t\u00e9", "_", "\U0001f600"]
+    made = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(4_000)]
+    for text in [*filter(None, texts), " a  b\n\nc ", "x \ny", "a\tb, c.", "Don't. I'll", "ΣΑΣ İ É", "<|endoftext|> 12 345", *made]:
+        assert by_word.ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text[:80])
 
 
 def test_token_frames_decode_from_any_place():

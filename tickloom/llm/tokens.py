@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -16,6 +17,9 @@ _ENDS = (".", ",")
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SHOWN_BYTES = dict(zip([b for b in range(256) if b not in _PRINTED], map(chr, range(256, 512))))
 
+#: White space that a split at single blanks and line ends would not respect.
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+
 _ENCODERS: dict[tuple[str, bool], "WordEncoder"] = {}
 
 
@@ -23,13 +27,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word has only Latin letters, each of which stays one letter in lower case."""
+    return word.isalpha() and max(word) < "\u0250" and "\u0130" not in word
+
+
 class WordEncoder:
     """Ids of a text as little-endian unsigned 32-bit bytes, the same as encoding it in one go.
 
     Neither kind of vocabulary merges across a blank, so a text is the sequence of
     its words. With ``keeps_blanks`` a blank belongs to the word after it, which
     holds only where single blanks and line ends stand between words; any other
-    text is encoded in one go. Special tokens spelt out in a text are plain text.
+    text is encoded in one go. A special token spelt out in a text gets its own id,
+    as the tokenizer's default settings have it.
     """
 
     def __init__(self, path: str, keeps_blanks: bool) -> None:
@@ -37,7 +47,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._keeps_blanks = keeps_blanks
         self._known: dict[str, bytes] = {}
         self._after_blank: dict[str, bytes] = {}
@@ -56,12 +65,12 @@ class WordEncoder:
         for w in words:
             if w in known:
                 continue
-            core = w[:-1] if w[-1:] in _ENDS and w[-2:-1].isalpha() else w
+            core = w[:-1] if w[-1:] in _ENDS and _is_plain(w[:-1]) else w
             if core is not w:
                 ended.append((w, core))
             if core in known:
                 continue
-            if core.isalpha() and max(core) < "\u0250" and "\u0130" not in core:
+            if _is_plain(core):
                 known[core] = self._word(before + core)
             else:
                 known[core] = b""
@@ -81,7 +90,7 @@ class WordEncoder:
             self._learn(self._known, set(words))
             return b"".join(map(self._known.__getitem__, words))
         lines = text.split("\n")
-        if text.count(" ") + len(lines) != len(text.split()):
+        if text.count(" ") + len(lines) != len(text.split()) or _OTHER_SPACE.search(text):
             return next(self._encode([text]))
         split = [line.split(" ") for line in lines]
         self._learn(self._known, {"\n", *(words[0] for words in split)})
