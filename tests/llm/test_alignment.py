@@ -59,10 +59,9 @@ def made():
 
 
 @pytest.mark.parametrize("chunk", [alignment.CHUNK, 500])
-def test_alignment_matches_the_definition(spark, made, chunk, monkeypatch):
-    monkeypatch.setattr(alignment, "CHUNK", chunk)
+def test_alignment_matches_the_definition(spark, made, chunk):
     docs = spark.createDataFrame([(k, t, -1) for k, t in enumerate(made)], "doc_id long, text string, chunk int").repartition(3)
-    got = alignment.token_alignment(docs, *PATHS).collect()
+    got = alignment.token_alignment(docs, *PATHS, chunk).collect()
     found = {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups_sha256) for r in got}
     assert found == dict(enumerate(expected(made))) and len(got) == len(made)
 

@@ -200,7 +200,7 @@ def _aligned_chunk(aligner: Aligner, chunk: int, doc_ids: list, texts: list) ->
     return batch(_ALIGNED, rows)
 
 
-def aligned_documents(docs: DataFrame, left_path: str, right_path: str) -> DataFrame:
+def aligned_documents(docs: DataFrame, left_path: str, right_path: str, chunk_size: int = CHUNK) -> DataFrame:
     """Documents with their groups and links, and the counts of every chunk of them; see ``_aligned_chunk``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +211,7 @@ def aligned_documents(docs: DataFrame, left_path: str, right_path: str) -> DataF
                 doc_ids.append(doc_id)
                 texts.append(text.as_py())
                 size += len(texts[-1] or "")
-                if size >= CHUNK:
+                if size >= chunk_size:
                     yield _aligned_chunk(aligner, chunk, doc_ids, texts)
                     chunk, doc_ids, texts, size = chunk + 1, [], [], 0
         if doc_ids:
@@ -220,7 +220,7 @@ def aligned_documents(docs: DataFrame, left_path: str, right_path: str) -> DataF
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
 
 
-def token_alignment(docs: DataFrame, left_path: str, right_path: str) -> DataFrame:
+def token_alignment(docs: DataFrame, left_path: str, right_path: str, chunk_size: int = CHUNK) -> DataFrame:
     """How the tokens of two vocabularies correspond in every row of ``docs(doc_id, text)``.
 
     ``left_path`` names a byte-level vocabulary and ``right_path`` a sentence-piece
@@ -232,7 +232,7 @@ def token_alignment(docs: DataFrame, left_path: str, right_path: str) -> DataFra
     tokens: zeros and an empty hash. Rows with the same doc_id count as documents of
     their own; other columns are ignored.
     """
-    found = staged(aligned_documents(docs, left_path, right_path), "aligned-documents")
+    found = staged(aligned_documents(docs, left_path, right_path, chunk_size), "aligned-documents")
     counted = found.where("same is not null")
     pairs = counted.select("chunk", F.explode(F.arrays_zip("pairs", "n_docs")).alias("p")).select("chunk", "p.*")
     totals = staged(pairs.groupBy("pairs").agg(F.sum("n_docs").alias("n")), "link-counts")
