@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,14 +29,14 @@ from tickloom.llm.tokens import _OTHER_SPACE, _SHOWN_BYTES, tokenizer_path
 #: Characters aligned at once; the links of so much text are counted before they leave a task.
 CHUNK = 1 << 23
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 250_000
+
+#: Words encoded at once, and links of a group from which repeated tokens are counted before they are paired.
+BATCH, WIDE = 20_000, 1_000
 
 _SPACE = "▁"
 _BYTE_OF = {shown: b for b, shown in _SHOWN_BYTES.items()}
 
-Group = tuple[list[int], list[int]]
-
-
 def byte_level_bytes(token: str) -> bytes:
     """The bytes that a token of a byte-level vocabulary stands for."""
     return bytes(_BYTE_OF.get(c, ord(c) & 0xFF) for c in token)
@@ -50,19 +49,10 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace(_SPACE, " ").encode()
 
 
-def groups(left: list[int], right: list[int], left_sizes: list[int], right_sizes: list[int]) -> Iterator[Group]:
-    """Cut two token sequences over the same bytes wherever both have a token's end."""
-    i = j = from_i = from_j = left_end = right_end = 0
-    while i < len(left) or j < len(right):
-        if left_end <= right_end:
-            left_end += left_sizes[left[i]]
-            i += 1
-        else:
-            right_end += right_sizes[right[j]]
-            j += 1
-        if left_end == right_end:
-            yield left[from_i:i], right[from_j:j]
-            from_i, from_j = i, j
+def _numbered(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For counts ``n``, the number of each item's owner and its place from 0 among the owner's items."""
+    owner = np.repeat(np.arange(len(n)), n)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
 
 
 class Aligner:
@@ -84,12 +74,12 @@ class Aligner:
         left = [byte_level_bytes(self._left.id_to_token(i)) for i in range(self._left.get_vocab_size())]
         right = [piece_bytes(self._right.id_to_piece(i)) for i in range(self._right.get_piece_size())]
         self._left_bytes, self._right_bytes = left, right
-        self._left_sizes, self._right_sizes = list(map(len, left)), list(map(len, right))
+        self._left_sizes, self._right_sizes = np.array(list(map(len, left))), np.array(list(map(len, right)))
         whole = {b: i for i, b in enumerate(right) if not self._right.is_byte(i)}
         singles = {b: i for i, b in enumerate(right) if self._right.is_byte(i)}
         #: for every left id the right id with the same bytes, or -1
         self.identity = np.array([whole.get(b, singles.get(b, -1)) for b in left], np.int64)
-        self._lead = self._right.piece_to_id(_SPACE)
+        self._pair_shown = np.array([f"{a}|{b}" for a, b in enumerate(self.identity.tolist())], object)
         self.forget()
 
     def forget(self) -> None:
@@ -115,35 +105,60 @@ class Aligner:
 
     def learn(self, words: Iterable[str]) -> None:
         new = [w for w in words if w not in self.known]
-        encoded = self._left.encode_batch_fast(new, add_special_tokens=False)
-        pieces = self._right.encode([w[w[0] == " " :] for w in new], num_threads=1)
-        for w, a, b in zip(new, encoded, pieces):
-            self._add(w, a.ids, b if w[0] == " " else b[1:])
-
-    def _add(self, word: str, left: list[int], right: list[int]) -> None:
-        data = word.encode()
-        same = b"".join([self._left_bytes[i] for i in left]) == data == b"".join([self._right_bytes[i] for i in right])
-        self.known[word] = len(self.shown)
-        if not same:
-            self.shown.append(None)
-            self.sizes.extend((0, 0, 0, 0))
-            self.ends.append(len(self.pairs))
+        for k in range(0, len(new), BATCH):
+            some = new[k : k + BATCH]
+            left = [e.ids for e in self._left.encode_batch_fast(some, add_special_tokens=False)]
+            # the model reads a blank before every text; before a line end that blank is not the text's
+            right = [ids if w[0] == " " else ids[1:] for w, ids in zip(some, self._right.encode([w[w[0] == " " :] for w in some], num_threads=1))]
+            same = [b"".join([self._left_bytes[i] for i in a]) == w.encode() == b"".join([self._right_bytes[i] for i in b]) for w, a, b in zip(some, left, right)]
+            self._align([w for w, ok in zip(some, same) if ok], [a for a, ok in zip(left, same) if ok], [b for b, ok in zip(right, same) if ok])
+            for w in [w for w, ok in zip(some, same) if not ok]:
+                self.known[w] = len(self.shown)
+                self.shown.append(None)
+                self.sizes.extend((0, 0, 0, 0))
+                self.ends.append(len(self.pairs))
+
+    def _align(self, words: list[str], left: list[list[int]], right: list[list[int]]) -> None:
+        """Add words whose tokens ``left`` and ``right`` stand for the same bytes."""
+        if not words:
             return
-        found = list(groups(left, right, self._left_sizes, self._right_sizes))
-        links: Counter[int] = Counter()
-        for a, b in found:
-            if len(a) == len(b) == 1:
-                links[a[0] << 16 | b[0]] += 1
-            else:
-                often = Counter(b).items()
-                for x, n in Counter(a).items():
-                    for y, m in often:
-                        links[x << 16 | y] += n * m
-        self.pairs.extend(links.keys())
-        self.times.extend(links.values())
-        self.ends.append(len(self.pairs))
-        self.shown.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in found]))
-        self.sizes.extend((len(left), len(right), len(found), sum(len(a) * len(b) for a, b in found)))
+        a, b = np.array([i for ids in left for i in ids]), np.array([i for ids in right for i in ids])
+        a_ends, b_ends = np.cumsum(self._left_sizes[a]), np.cumsum(self._right_sizes[b])
+        met = np.searchsorted(b_ends, a_ends)
+        last_a = np.flatnonzero(b_ends[met] == a_ends)  # both have a token's end there
+        last_b = met[last_a]
+        first_a, first_b = np.append(0, last_a[:-1] + 1), np.append(0, last_b[:-1] + 1)
+        n_a, n_b = last_a + 1 - first_a, last_b + 1 - first_b
+        word = np.searchsorted(np.cumsum([len(ids) for ids in left]), first_a, side="right")
+
+        alike = (n_a == 1) & (n_b == 1) & (self.identity[a[first_a]] == b[first_b])
+        shown = self._pair_shown[a[first_a]]
+        for g in np.flatnonzero(~alike).tolist():
+            shown[g] = f"{','.join(map(str, a[first_a[g] : last_a[g] + 1].tolist()))}|{','.join(map(str, b[first_b[g] : last_b[g] + 1].tolist()))}"
+        edges = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
+        shown = shown.tolist()
+        first = len(self.shown)
+        self.shown += [";".join(shown[i:j]) for i, j in zip(edges, edges[1:])]
+        self.known.update(zip(words, range(first, len(self.shown))))
+
+        wide = n_a * n_b > WIDE
+        group, k = _numbered(np.where(wide, 0, n_a * n_b))
+        pairs = a[first_a[group] + k // n_b[group]] << 16 | b[first_b[group] + k % n_b[group]]
+        links, of = [(pairs, np.ones(len(pairs), np.int64))], [word[group]]
+        for g in np.flatnonzero(wide):
+            (x, x_times), (y, y_times) = (np.unique(ids, return_counts=True) for ids in (a[first_a[g] : last_a[g] + 1], b[first_b[g] : last_b[g] + 1]))
+            links.append(((x[:, None] << 16 | y).ravel(), np.outer(x_times, y_times).ravel()))
+            of.append(np.full(len(links[-1][0]), word[g]))
+        of = np.concatenate(of)
+        by = np.argsort(of, kind="stable")
+        pairs, times = (np.concatenate(x)[by] for x in zip(*links))
+        self.ends.frombytes((len(self.pairs) + np.cumsum(np.bincount(of, minlength=len(words)))).tobytes())
+        self.pairs.frombytes(pairs.tobytes())
+        self.times.frombytes(times.tobytes())
+        n_links = np.zeros(len(words), np.int64)
+        np.add.at(n_links, word, n_a * n_b)
+        sizes = [list(map(len, left)), list(map(len, right)), np.bincount(word, minlength=len(words)), n_links]
+        self.sizes.frombytes(np.stack(sizes, axis=1).astype(np.int64).tobytes())
 
 
 def document_links(aligner: Aligner, words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
