@@ -27,13 +27,24 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text, ...)``, stored with a ``row_id`` of its own for every row.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
 
-    Row ids rise with doc_id, so that work on them keeps the order of documents
-    and still tells rows with the same doc_id apart.
+
+def with_row_ids(docs: DataFrame, name: str = "row_id") -> DataFrame:
+    """``docs(doc_id, text, ...)`` with a long of its own for every row, in order of doc_id.
+
+    That is the doc_id itself unless one is null or repeats; then rows are stored anew
+    with running numbers, so that work on them still tells them apart.
     """
-    return staged(docs.orderBy("doc_id", F.xxhash64("text")).withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
+    if ids.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(name, F.col("doc_id").cast("long"))
+    return staged(docs.orderBy("doc_id", F.xxhash64("text")).withColumn(name, F.monotonically_increasing_id()), "rows")
 
 
 def batch(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:

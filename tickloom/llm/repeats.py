@@ -212,27 +212,6 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "row_id long, packed binary")
 
 
-def _with_places(packed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Texts that have stretches in ``wanted``, with these stretches."""
-    places = wanted.groupBy("row_id").agg(F.collect_list(F.struct("start", "width", "at", "seed")).alias("places"))
-    return packed.join(places, "row_id")
-
-
-def _cut(packed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of the stretches in ``wanted``."""
-    schema = pa.schema([("row_id", pa.int64()), ("start", pa.int32()), ("at", pa.int16()), ("seed", pa.int64()), ("said", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker = zstandard.ZstdDecompressor()
-        for b in batches:
-            for row_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
-                text = unpacker.decompress(data.as_py())
-                out = [(row_id, p["start"], p["at"], p["seed"], text[p["start"] : p["start"] + p["width"] + SHORTEST]) for p in found.as_py()]
-                yield batch(schema, list(zip(*out)))
-
-    return _with_places(packed, wanted).mapInArrow(run, "row_id long, start int, at short, seed long, said binary")
-
-
 def _settled(strings: list[tuple[bytes, int, int]]) -> list[tuple[int, int, int, bytes | None]]:
     """``(row_id, first, last, digest)`` from ``(digest, row_id, start)``: one row for each different string.
 
@@ -250,24 +229,40 @@ def _settled(strings: list[tuple[bytes, int, int]]) -> list[tuple[int, int, int,
     return [(row_id, start, start, digest) for (digest, row_id, start), known in zip(strings, again) if not known] + [(*r, None) for r in runs]
 
 
-def _single_strings(packed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All strings of 100 bytes in the stretches in ``wanted``, settled within blocks of them before any shuffle."""
-    schema = pa.schema([("row_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("digest", pa.binary())])
+def _surroundings(packed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of the stretches in ``wanted``, or, for those with a frequent seed, their strings of 100 bytes.
+
+    Strings come as a digest of each different one and as runs of places that
+    repeat it; they are settled within blocks of them before any shuffle.
+    """
+    schema = pa.schema([("row_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("at", pa.int16()), ("seed", pa.int64()), ("said", pa.binary()), ("digest", pa.binary())])
+
+    def settled(strings: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
+        row_id, first, last, digest = zip(*_settled(strings))
+        none = [None] * len(row_id)
+        return batch(schema, (row_id, first, last, none, none, none, digest))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker, strings = zstandard.ZstdDecompressor(), []
         for b in batches:
             for row_id, data, found in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
-                text = unpacker.decompress(data.as_py())
+                text, whole = unpacker.decompress(data.as_py()), []
                 for p in found.as_py():
-                    strings += [(hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest(), row_id, k) for k in range(p["start"], p["start"] + p["width"] + 1)]
+                    first, last = p["start"], p["start"] + p["width"]
+                    if p["frequent"]:
+                        strings += [(hashlib.blake2b(text[k : k + SHORTEST], digest_size=16).digest(), row_id, k) for k in range(first, last + 1)]
+                    else:
+                        whole.append((row_id, first, last, p["at"], p["seed"], text[first : last + SHORTEST], None))
                     if len(strings) >= CHUNK:
-                        yield batch(schema, list(zip(*_settled(strings))))
+                        yield settled(strings)
                         strings = []
+                if whole:
+                    yield batch(schema, list(zip(*whole)))
         if strings:
-            yield batch(schema, list(zip(*_settled(strings))))
+            yield settled(strings)
 
-    return _with_places(packed, wanted).mapInArrow(run, "row_id long, first int, last int, digest binary")
+    places = wanted.groupBy("row_id").agg(F.collect_list(F.struct("start", "width", "at", "seed", "frequent")).alias("places"))
+    return packed.join(places, "row_id").mapInArrow(run, "row_id long, first int, last int, at short, seed long, said binary, digest binary")
 
 
 def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
@@ -283,7 +278,9 @@ def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
 
     varied = marked.where("varied and not copy").select("row_id", "start", "width", "at", "seed")
     frequent = staged(varied.groupBy("seed").count().where(F.col("count") > COLLECTION).select("seed"), "frequent-seeds")
-    said = staged(_cut(packed, varied.join(frequent, "seed", "left_anti")), "varied-stretches")
+    wanted = varied.join(frequent.withColumn("frequent", F.lit(True)), "seed", "left").fillna(False, "frequent")
+    around = staged(_surroundings(packed, wanted), "surroundings")
+    said = around.where("said is not null").select("row_id", F.col("first").alias("start"), "at", "seed", "said")
     groups = max(1, said.count() // COLLECTION)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -301,7 +298,7 @@ def repeated_places(docs: DataFrame, packed: DataFrame) -> DataFrame:
     compared = dealt.applyInPandas(compare, "row_id long, first int, last int")
 
     # a seed with very many different surroundings is split into its single strings
-    strings = staged(_single_strings(packed, varied.join(frequent, "seed", "left_semi")), "frequent-strings")
+    strings = around.where("said is null").select("row_id", "first", "last", "digest")
     known = strings.where("digest is null").select("row_id", "first", "last")
     place = F.struct("row_id", "first")
     earliest = strings.where("digest is not null").groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
