@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.common import read_corpus, staged, with_row_ids
+from tickloom.llm.common import free_name, read_corpus, staged, with_row_ids
 from tickloom.llm.decontamination import leaks
 from tickloom.llm.language import UNKNOWN, fit, predict
 from tickloom.llm.packing import packed_documents
@@ -14,6 +16,14 @@ from tickloom.llm.simhash import near_duplicate_classes
 from tickloom.llm.tokens import tokenizer_path
 
 
+def _without(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the rows of ``docs`` whose keys ``found`` returns as doc_id when each row has a doc_id of its own."""
+    key = free_name(docs, "row_key")
+    rows = with_row_ids(docs, key)
+    dropped = found(rows.drop("doc_id").withColumnRenamed(key, "doc_id")).select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told, such as those without any letter.
 
@@ -23,32 +33,28 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    unknown = predict(docs, model).where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, lambda rows: predict(rows, model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first row of each near-duplicate class."""
-    rows = with_row_ids(docs)
-    classes = near_duplicate_classes(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    copies = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
+    return _without(docs, lambda rows: near_duplicate_classes(rows).where("doc_id <> component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages that an earlier document has out of the later ones' texts."""
-    rows = with_row_ids(docs)
-    kept = kept_texts(rows).where("n_removed > 0").select("row_id", "kept")
-    found = rows.join(kept, "row_id", "left").withColumn("text", F.coalesce("kept", "text"))
+    key, cut = free_name(docs, "row_key"), free_name(docs, "text_left")
+    rows = with_row_ids(docs, key)
+    left = kept_texts(rows.select(F.col(key).alias("row_id"), "text")).where("n_removed > 0").select(F.col("row_id").alias(key), F.col("kept").alias(cut))
+    found = rows.join(left, key, "left").withColumn("text", F.coalesce(cut, "text"))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.col("kept").isNotNull(), F.length("kept").cast("long")).otherwise(F.col("n_chars")))
+        found = found.withColumn("n_chars", F.when(F.col(cut).isNotNull(), F.length(cut)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return found.select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaked = leaks(docs, read_corpus(spark, data_dir, "benchmark"))
-    return docs.join(leaked.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, lambda rows: leaks(rows, read_corpus(spark, data_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
