@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("bar_feed", "assets", "signal_scores", "vendor_files", "vendor_cells", "strategy_params")
+TABLES = ("bar_feed", "assets", "signal_scores", "intraday_scores", "vendor_files", "vendor_cells", "strategy_params")
 
 
 def _norm(v):

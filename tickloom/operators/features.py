@@ -198,8 +198,12 @@ def horizon_labels(
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = "bar_time",
     chunk_rows: int = CHUNK_ROWS,
+    with_times: bool = False,
 ) -> DataFrame:
-    """Direction labels ``h`` rows ahead in the feature table, NULL past the end."""
+    """Direction labels ``h`` rows ahead in the feature table, NULL past the end.
+
+    ``with_times`` adds ``time_{h}``, the time of the row that a label reads.
+    """
     keys = list(keys)
     w = chunk_window(keys)
     df = with_halo(index_series(features.select(*keys, time_col, "close"), keys, time_col), 0, max(horizons), chunk_rows)
@@ -208,4 +212,6 @@ def horizon_labels(
     for h in horizons:
         later = F.lead(close, h).over(w)
         cols[f"target_{h}"] = F.when(later.isNotNull(), direction(close, later)).cast("int")
+        if with_times:
+            cols[f"time_{h}"] = F.lead(time_col, h).over(w)
     return home_rows(df.withColumns(cols)).select(*keys, time_col, *cols.keys())

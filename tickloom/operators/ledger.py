@@ -92,8 +92,20 @@ def ledger(
             "_fb": 1 + F.col("ret"),
         }
     )
+    df = with_equity(df, keys).withColumn("position", F.col("position").cast("double" if size is not None else "int"))
+    return df.drop("_size")
+
+
+def with_equity(chunked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Running products of the growth factors ``_fs`` (strategy) and ``_fb`` (holding), with drawdowns.
+
+    ``chunked`` comes from ``with_halo``. Products run within chunks, and what
+    earlier chunks came to is carried in, so a long series needs no single task.
+    """
+    keys = list(keys)
+    w = chunk_window(keys)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumns(
+    df = chunked.withColumns(
         {
             "_ls": F.product(F.when(F.col(HOME), F.col("_fs")).otherwise(F.lit(1.0))).over(run),
             "_lb": F.product(F.when(F.col(HOME), F.col("_fb")).otherwise(F.lit(1.0))).over(run),
@@ -110,10 +122,9 @@ def ledger(
             "_prev_cum": F.coalesce(F.lag("strat_cum", 1).over(w), F.when(F.col(CHUNK) > 0, F.col("_cs"))),
             "dd_strategy": F.col("strat_cum") / F.greatest(F.max("strat_cum").over(run), F.col("_ps")) - 1,
             "dd_buyhold": F.col("bh_cum") / F.greatest(F.max("bh_cum").over(run), F.col("_pb")) - 1,
-            "position": F.col("position").cast("double" if size is not None else "int"),
         }
     )
-    return df.drop(CHUNK, "_size", "_fs", "_fb", "_ls", "_lb", "_cs", "_cb", "_ps", "_pb")
+    return df.drop(CHUNK, "_fs", "_fb", "_ls", "_lb", "_cs", "_cb", "_ps", "_pb")
 
 
 def _equity_carry(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,8 @@ from tickloom.operators import splits
 from tickloom.operators.series import IDX, SERIES_KEYS
 from tickloom.plans.bars import load_bars
 from tickloom.plans.features import build_features
-from tickloom.sources.tables import SIGNAL_SCORES, STRATEGY_PARAMS, read_table, write_table
+from tickloom.sources import store
+from tickloom.sources.tables import SIGNAL_SCORES, STRATEGY_PARAMS, read_table
 
 KEY = (*SERIES_KEYS, "bar_time")
 LEDGER_COLUMNS = ("close", "proba", "ret", "position", "cost", "strat_cum", "bh_cum")
@@ -50,9 +51,9 @@ def backtest_scored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_backtest(ledger_rows: DataFrame, path: str) -> None:
-    """Store a ledger table and, next to it, one metrics row per series."""
-    write_table(ledger_rows.select(*KEY, *LEDGER_COLUMNS), path, partition_by=("interval",), sort_within=("symbol", "bar_time"))
-    write_table(led.metrics(ledger_rows), path.rstrip("/") + "_metrics")
+    """Store the ledgers of the series in ``ledger_rows`` and a metrics row for each; other stored series stay."""
+    store.LEDGERS.write(ledger_rows, f"{path}/ledgers")
+    store.METRICS.write(led.metrics(ledger_rows), f"{path}/metrics")
 
 
 def strategy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import bars as ops
 from tickloom.session import session_time_zone
+from tickloom.sources import store
 from tickloom.sources.tables import ASSETS, BAR_FEED, read_table, write_table
 
 BAR_OUTPUT = ("symbol", "interval", "bar_time", "open", "high", "low", "close", "adj_close", "volume")
@@ -26,8 +27,8 @@ def clean_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_bars(bars: DataFrame, path: str) -> None:
-    """Store the bars table partitioned by interval, sorted by series and time within files."""
-    write_table(bars, path, partition_by=("interval",), sort_within=("symbol", "bar_time"))
+    """Store the bars of the series in ``bars``; other stored series stay."""
+    store.BARS.write(bars, path)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

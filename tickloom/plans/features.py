@@ -9,7 +9,7 @@ from tickloom.operators.bars import feature_input
 from tickloom.operators.series import SERIES_KEYS
 from tickloom.plans.bars import load_bars
 from tickloom.session import materialize
-from tickloom.sources.tables import write_table
+from tickloom.sources import store
 
 KEY = (*SERIES_KEYS, "bar_time")
 
@@ -34,8 +34,13 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_features(features: DataFrame, path: str) -> None:
-    """Store the feature table partitioned by interval, sorted by series and time."""
-    write_table(features, path, partition_by=("interval",), sort_within=("symbol", "bar_time"))
+    """Store the feature rows of the series in ``features``; other stored series stay."""
+    store.FEATURES.write(features, path)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The stored feature table, empty if none was stored."""
+    return store.FEATURES.read(spark, path)
 
 
 def _part(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import splits
 from tickloom.operators.series import SERIES_KEYS
-from tickloom.plans.features import build_features
+from tickloom.plans.features import build_features, read_features, write_features
+from tickloom.streaming.common import scratch_location
 
 KEY = (*SERIES_KEYS, "bar_time")
 
@@ -44,12 +45,14 @@ def read_feature_split(spark: SparkSession, path: str, split: str = "test") -> D
 
     Series missing from the stored table simply yield no rows.
     """
-    stored = spark.read.parquet(path)
-    return features_with_split(stored).filter(F.col("split") == split)
+    return features_with_split(read_features(spark, path)).filter(F.col("split") == split)
 
 
-def feature_table_by_split(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
-    """The feature rows of one split (default the test year), with the split label."""
-    return features_with_split(build_features(spark, data_dir)).filter(F.col("split") == split)
-
+def feature_table_by_split(spark: SparkSession, data_dir: str, split: str = "test", path: str | None = None) -> DataFrame:
+    """The feature rows of one split (default the test year), read back from the stored table.
 
+    The table is stored at ``path`` first, by default a fresh folder.
+    """
+    path = path or scratch_location(spark, "features")
+    write_features(build_features(spark, data_dir), path)
+    return read_feature_split(spark, path, split)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 BAR_FEED = "bar_feed"
 ASSETS = "assets"
 SIGNAL_SCORES = "signal_scores"
+INTRADAY_SCORES = "intraday_scores"
 VENDOR_FILES = "vendor_files"
 VENDOR_CELLS = "vendor_cells"
 STRATEGY_PARAMS = "strategy_params"
@@ -46,8 +47,8 @@ def write_table(
     """Write a result table as Parquet.
 
     With ``partition_by`` the overwrite is dynamic: only the partitions present
-    in ``df`` are replaced, so rerunning one series or interval leaves the
-    others alone and rerunning on the same input gives the same table.
+    in ``df`` are replaced, and rerunning on the same input gives the same
+    table. Where single series are rewritten, use ``tickloom.sources.store``.
     """
     writer_df = df.sortWithinPartitions(*partition_by, *sort_within) if (partition_by or sort_within) else df
     writer = writer_df.write.mode(mode)
