@@ -54,3 +54,19 @@ def test_pooled_approximate_auc_is_close_to_exact(spark, sf001):
     approx = pe.pooled_score_auc_approx(spark, sf001).first()
     assert abs(approx["auc"] - exact["auc"]) < 0.002
     assert (approx["n_pos"], approx["n_neg"]) == (exact["n_pos"], exact["n_neg"])
+
+
+@pytest.mark.parametrize("shape", ["clustered", "tied", "spread", "few negatives"])
+def test_approximate_auc_is_near_the_exact_one(spark, shape):
+    r = F.rand(3)
+    label = (F.rand(5) < (0.001 if shape == "few negatives" else 0.5)).cast("int")
+    drawn = spark.range(60_000).select(F.lit("A").alias("symbol"), F.lit("1d").alias("interval"), (label if shape != "few negatives" else 1 - label).alias("label"), r.alias("r"))
+    p = {"clustered": 0.3 + 1e-6 * (F.col("r") + F.col("label") / 2), "tied": F.round(F.col("r") + F.col("label") / 4, 1)}.get(shape, F.col("r") * (1 + F.col("label")))
+    rows = drawn.withColumn("p", p).cache()
+    got, want = ev.approx_auc(rows).first(), ev.auc(rows, SERIES).first()
+    assert abs(got.auc - want.auc) < 0.002 and (got.n_pos, got.n_neg) == (want.n_pos, want.n_neg)
+
+
+def test_approximate_auc_without_a_class(spark):
+    assert tuple(ev.approx_auc(_rows(spark, [], [])).first()) == (None, 0, 0)
+    assert tuple(ev.approx_auc(_rows(spark, [1, 1], [0.5, 0.5])).first()) == (None, 2, 0)
