@@ -194,6 +194,17 @@ def test_licence_expressions(spark):
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.labels) for r in rows] == [(5, 2, 1, 3, "mit"), (8, 0, None, None, "isc,mpl"), (0, 0, None, None, "")]
 
 
+def test_phrase_places_match_brute_force():
+    rng = random.Random(14)
+    automaton = licences._automaton()
+    for n in (0, 5, 300, 20_000):
+        said = rng.choices(["MIT", "license", "apache", "general", "public", "x"], k=n)
+        low = [w.lower() for w in said]
+        places = [k for phrase in licences.PHRASES for k in range(n) if low[k : k + len(phrase.split())] == phrase.split()]
+        got = licences.scan(", ".join(said), automaton)
+        assert got[:4] == (n, len(places), min(places, default=None), max(places, default=None))
+
+
 def test_url_rules_and_words():
     assert urls.split_url("https://A.Example.org/en/1?x=/#y") == ("a.example.org", "/en/1") and urls.split_url("no scheme") == ("", "")
     assert urls.fitting_rule("a.example.org", "/en/12", urls.RULES) == "example.org/en/1"

@@ -118,10 +118,11 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     words = (text or "").encode().translate(_WORDS).split()
     shown = f" {b' '.join(words).decode()} "
     starts, base, labels, freedom = [], set(), set(), []
-    tagged = False
+    tagged, at, blanks = False, 0, 0
     for end, phrase in automaton.iter(shown):
         if phrase in PHRASES:
-            starts.append(shown.count(" ", 0, end - len(phrase) - 1))
+            blanks, at = blanks + shown.count(" ", at, end), end  # counted on from the match before
+            starts.append(blanks - 1 - phrase.count(" "))
             base.add(PHRASES[phrase])
         elif phrase == TAG:
             tagged = True
