@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.common import batch, read_corpus, staged
-from tickloom.llm.tokens import _OTHER_SPACE, _SHOWN_BYTES, tokenizer_path
+from tickloom.llm.tokens import OTHER_SPACE, SHOWN_BYTES, tokenizer_path
 
 #: Characters aligned at once; the links of so much text are counted before they leave a task.
 CHUNK = 1 << 23
@@ -35,7 +35,7 @@ REMEMBERED_WORDS = 250_000
 BATCH, WIDE = 20_000, 1_000
 
 _SPACE = "▁"
-_BYTE_OF = {shown: b for b, shown in _SHOWN_BYTES.items()}
+_BYTE_OF = {shown: b for b, shown in SHOWN_BYTES.items()}
 
 def byte_level_bytes(token: str) -> bytes:
     """The bytes that a token of a byte-level vocabulary stands for."""
@@ -94,7 +94,7 @@ class Aligner:
     def words(text: str) -> list[str]:
         """The words of a text that is neither null nor empty."""
         lines = text.split("\n")
-        if text.count(" ") + len(lines) != len(text.split()) or _OTHER_SPACE.search(text):
+        if text.count(" ") + len(lines) != len(text.split()) or OTHER_SPACE.search(text):
             return [" " + text]
         out = []
         for mark, line in zip([" ", *["\n"] * len(lines)], lines):

@@ -15,10 +15,10 @@ _ENDS = (".", ",")
 
 #: How byte-level vocabularies spell the bytes that have no printable sign of their own.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_SHOWN_BYTES = dict(zip([b for b in range(256) if b not in _PRINTED], map(chr, range(256, 512))))
+SHOWN_BYTES = dict(zip([b for b in range(256) if b not in _PRINTED], map(chr, range(256, 512))))
 
 #: White space that a split at single blanks and line ends would not respect.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 
 _ENCODERS: dict[tuple[str, bool], "WordEncoder"] = {}
 
@@ -57,7 +57,7 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word of Latin letters, which is a single unit to the vocabulary's merges."""
-        shown = (word if self._keeps_blanks else word.lower()).encode().decode("latin-1").translate(_SHOWN_BYTES)
+        shown = (word if self._keeps_blanks else word.lower()).encode().decode("latin-1").translate(SHOWN_BYTES)
         return array("I", [t.id for t in self._tokenizer.model.tokenize(shown)]).tobytes()
 
     def _learn(self, known: dict[str, bytes], words: Iterable[str], before: str = "") -> None:
@@ -90,7 +90,7 @@ class WordEncoder:
             self._learn(self._known, set(words))
             return b"".join(map(self._known.__getitem__, words))
         lines = text.split("\n")
-        if text.count(" ") + len(lines) != len(text.split()) or _OTHER_SPACE.search(text):
+        if text.count(" ") + len(lines) != len(text.split()) or OTHER_SPACE.search(text):
             return next(self._encode([text]))
         split = [line.split(" ") for line in lines]
         self._learn(self._known, {"\n", *(words[0] for words in split)})
