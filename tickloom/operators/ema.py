@@ -83,10 +83,3 @@ def add_emas(df: DataFrame, specs: dict[str, tuple[str | Column, float]], keys:
         carry = F.last(F.when(block_end, loc), ignorenulls=True).over(earlier)
         final[out] = loc + F.pow(F.lit(q), F.col("_j") + 1.0) * F.coalesce(carry, F.lit(0.0))
     return staged.withColumns(final).drop("_blk", "_j", *local.keys())
-
-
-def add_ema(df: DataFrame, src: str | Column, out: str, span: float, keys: Sequence[str]) -> DataFrame:
-    """Add column ``out``, the exponential average of ``src`` per (keys, chunk)."""
-    if span <= 1.0:
-        return df.withColumn(out, F.col(src) if isinstance(src, str) else src)
-    return add_emas(df, {out: (src, span)}, keys)

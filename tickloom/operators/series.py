@@ -16,9 +16,6 @@ instead:
    first ``ahead`` rows into the previous one). Windows then run over
    ``chunk_window(keys)``, i.e. per (series, chunk), and see every neighbour
    they need. ``home_rows`` drops the copies afterwards.
-3. ``chunk_carry`` combines per-chunk results (products, maxima) over earlier
-   chunks on the small chunk table, for quantities that run over the whole
-   series such as equity curves.
 
 Every step is an exchange on the series key plus a bucket or chunk number, so
 a hot series spreads over as many tasks as it has chunks.
@@ -138,37 +135,6 @@ def home_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col(HOME)).drop(HOME)
 
 
-def chunk_carry(
-    df: DataFrame,
-    keys: Sequence[str],
-    aggs: dict[str, tuple[Column, str]],
-) -> DataFrame:
-    """Per (series, chunk), combine per-chunk values of all earlier chunks.
-
-    ``aggs`` maps an output name to (per-chunk aggregate, combiner), where the
-    combiner is ``"product"``, ``"max"`` or ``"sum"``. The result has one row
-    per (series, chunk) with the combined value of chunks before it (the
-    neutral value for the first chunk), ready to join back on (keys, _chunk).
-    """
-    keys = list(keys)
-    per_chunk = df.groupBy(*keys, CHUNK).agg(*[a.alias(f"_c_{n}") for n, (a, _) in aggs.items()])
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    neutral = {"product": 1.0, "sum": 0.0}
-    cols = []
-    for n, (_, how) in aggs.items():
-        c = F.col(f"_c_{n}")
-        if how == "product":
-            v = F.product(c).over(before)
-        elif how == "max":
-            v = F.max(c).over(before)
-        elif how == "sum":
-            v = F.sum(c).over(before)
-        else:
-            raise ValueError(f"unknown combiner {how}")
-        cols.append((F.coalesce(v, F.lit(neutral[how])) if how in neutral else v).alias(n))
-    return per_chunk.select(*keys, CHUNK, *cols)
-
-
 def series_length(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, name: str = "_n") -> DataFrame:
     """Row count per series, as a small table to join back."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
