@@ -109,13 +109,38 @@ def test_ema_path_equals_the_recurrence(start, n):
     assert np.allclose(sf.ema_path(x, 2 / 27, start), np.array(want), rtol=1e-13, atol=0)
 
 
-def test_merges_into_a_daily_table_keep_untouched_rows(spark, tmp_path):
+def _daily(spark, rows):
+    return spark.createDataFrame(rows, "symbol string, interval string, day string, close double, seq long").selectExpr("symbol", "interval", "cast(day as timestamp_ntz) as bar_time", "close", "seq")
+
+
+def _merged(spark, where):
+    return {(r.symbol, r.interval, r.close) for r in su.read_merged(spark, where).collect()}
+
+
+def test_merges_keep_untouched_rows_and_the_latest_version_in_any_order(spark, tmp_path):
     where = f"file://{tmp_path}/bars"
+    batches = [
+        [("A", "1d", "2024-01-02", 1.0, 4), ("B", "1d", "2024-01-03", 2.0, 2)],
+        [("A", "1d", "2024-01-02", 7.0, 3), ("A", "1d", "2024-01-02", 5.0, 9), ("A", "1d", "2024-01-02", 6.0, 8)],
+        [("A", "1d", "2024-01-02", 8.0, 5), ("C", "1d", "2024-02-04", 3.0, 1)],
+    ]
+    for n, rows in enumerate(batches):
+        su.merge_into(where, _daily(spark, rows), su.BAR_KEY, ("seq",), f"file://{tmp_path}/merges/{n}")
+    assert _merged(spark, where) == {("A", "1d", 5.0), ("B", "1d", 2.0), ("C", "1d", 3.0)}
 
-    def bars(rows):
-        return spark.createDataFrame(rows, "symbol string, interval string, day string, close double").selectExpr("symbol", "interval", "cast(day as timestamp_ntz) as bar_time", "close")
 
-    for rows in ([("A", "1d", "2024-01-02", 1.0), ("B", "1d", "2024-01-03", 2.0)], [("A", "1d", "2024-01-02", 5.0)], [("C", "1d", "2024-01-04", 3.0)]):
-        su.merge_into(where, bars(rows), su.BAR_KEY)
-    got = {(r.symbol, r.interval, r.close) for r in su.read_merged(spark, where).collect()}
-    assert got == {("A", "1d", 5.0), ("B", "1d", 2.0), ("C", "1d", 3.0)}
+def test_a_merge_that_stopped_during_its_swap_is_mended_by_its_replay(spark, tmp_path):
+    where = f"file://{tmp_path}/bars"
+    stored, landed = [("A", "1d", "2024-01-02", 1.0, 1), ("Z", "1d", "2024-02-02", 9.0, 1)], [("B", "1d", "2024-01-03", 2.0, 2)]
+    su.merge_into(where, _daily(spark, stored), su.BAR_KEY, ("seq",), f"file://{tmp_path}/merges/0")
+    su.merge_into(where, _daily(spark, landed), su.BAR_KEY, ("seq",), f"file://{tmp_path}/merges/1")
+    # made up for the test: the month's old files are gone and its new ones not there yet
+    (tmp_path / "bars/interval=1d/_month=2024-01-01").rename(tmp_path / "lost")
+    su.merge_into(where, _daily(spark, landed), su.BAR_KEY, ("seq",), f"file://{tmp_path}/merges/1")
+    assert _merged(spark, where) == {("A", "1d", 1.0), ("B", "1d", 2.0), ("Z", "1d", 9.0)}
+
+
+def test_upserts_keep_no_state_between_batches(spark, sf0001, tmp_path):
+    su.upsert_bars(spark, sf0001, f"{tmp_path}/bars", f"{tmp_path}/ck")
+    su.refresh_signals(spark, sf0001, f"{tmp_path}/signals", f"{tmp_path}/ck-signals")
+    assert not (tmp_path / "ck/state").exists() and not (tmp_path / "ck-signals/state").exists()

@@ -1,30 +1,36 @@
 """Continuous upserts of landing rows into keyed tables.
 
-Both jobs keep the winning version of every key in the streaming state store
-(a stateful ``max_by`` aggregation, checkpointed with the query) and, per
-micro-batch, merge the keys that changed into a Parquet table partitioned by
-interval and month. Only the partitions touched by the batch are rewritten:
-their current rows lose the updated keys, gain the new versions, are
-checkpointed and written back with dynamic partition overwrite. Replaying a
-batch after a restart rewrites the same partitions with the same rows, so the
-table never loses or doubles an update.
+Every micro-batch is merged into a Parquet table partitioned by interval and
+month. A landed row replaces the stored one of its key only if its version is
+later, so the table itself is all that is remembered between batches: rows may
+arrive in any order, and nothing grows with the number of keys ever seen.
+
+Only the partitions touched by the batch are rewritten. Their new contents are
+first written to a merge log next to the query's checkpoint and then swapped in.
+If a run stops during the swap, the next one replays the batch over the table and
+that log together; versions decide, so no update is lost or doubled.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import nan_to_null, signal
+from tickloom.operators.bars import normalise_feed
 from tickloom.sources.tables import BAR_COLUMNS
 from tickloom.streaming.common import run_to_end, scratch_location, stream_table
 
 BAR_KEY = ("symbol", "interval", "bar_time")
 SCORE_KEY = ("symbol", "interval", "bar_time", "model_tag")
+#: A score replaces another if it was made later, or at the same time with a larger id.
+SCORE_VERSION = ("scored_at", "score_id")
 PARTITIONS = ("interval", "_month")
 
 #: Tasks, and so files, that a month of one interval is spread over.
@@ -41,21 +47,33 @@ def _stored(spark: SparkSession, table_path: str, schema: T.StructType) -> DataF
         return None
 
 
-def merge_into(table_path: str, updates: DataFrame, key: Sequence[str]) -> None:
-    """Replace the rows of ``updates``' keys in ``table_path`` and add new keys.
+def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """One row per ``key``: the one with the largest ``version`` columns, compared in their order."""
+    others = [c for c in rows.columns if c not in key]
+    best = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_best"))
+    return best.select(*key, *[F.col("_best")[c].alias(c) for c in others]).select(*rows.columns)
+
+
+def merge_into(table_path: str, updates: DataFrame, key: Sequence[str], version: Sequence[str], merge_log: str) -> None:
+    """Add the rows of ``updates`` to ``table_path``, each key keeping its latest version.
 
     Only partitions (interval, month of bar_time) present in ``updates`` are read
-    and rewritten.
+    and rewritten. ``merge_log`` is a folder for this batch alone: it holds the merged
+    rows of every attempt at it, and can be deleted once the batch is committed.
     """
     spark = updates.sparkSession
     updates = updates.withColumn("_month", F.trunc(F.to_date("bar_time"), "month"))
+    touched = updates.select(*PARTITIONS).distinct()
+    rows = updates
     current = _stored(spark, table_path, updates.schema)
     if current is not None:
-        touched = updates.select(*PARTITIONS).distinct()
-        kept = current.join(touched, list(PARTITIONS), "left_semi").join(updates.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    else:
-        merged = updates
+        rows = rows.unionByName(current.join(touched, list(PARTITIONS), "left_semi"))
+    earlier_attempts = _stored(spark, merge_log, updates.schema)
+    if earlier_attempts is not None:
+        rows = rows.unionByName(earlier_attempts.select(*updates.columns))
+    attempt = f"{merge_log}/attempt={uuid.uuid4().hex}"
+    latest_versions(rows, key, version).write.parquet(attempt)
+    merged = spark.read.schema(updates.schema).parquet(attempt)
     (
         merged.repartition(*PARTITIONS, F.pmod(F.xxhash64(*key), F.lit(FILES_PER_PARTITION))).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path)
@@ -75,48 +93,37 @@ def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).drop("_month")
 
 
-def _start(stream: DataFrame, table_path: str, key: Sequence[str], checkpoint: str):
+def _run(stream: DataFrame, table_path: str, key: Sequence[str], version: Sequence[str], checkpoint: str) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table_path, batch, key)
+        merge_into(table_path, batch, key, version, f"{checkpoint}-merges/{batch_id}")
 
-    return (
-        stream.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    query = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_to_end(query)
+    return query
 
 
-def bar_versions(feed: DataFrame) -> DataFrame:
-    """Per bar, the valid landing with the largest seq, as a streaming aggregation."""
-    valid = feed.withColumns({c: nan_to_null(c) for c in BAR_COLUMNS}).filter(
-        F.col("close").isNotNull() & F.col("volume").isNotNull()
-    )
-    best = valid.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*BAR_COLUMNS, "seq"), F.col("seq")).alias("_b"))
-    return best.select(*BAR_KEY, *[F.col(f"_b.{c}").alias(c) for c in (*BAR_COLUMNS, "seq")])
+def valid_bars(feed: DataFrame) -> DataFrame:
+    """Landed bars that may be stored: close and volume are present."""
+    bars = normalise_feed(feed).select(*BAR_KEY, *BAR_COLUMNS, "seq")
+    return bars.where(F.col("close").isNotNull() & F.col("volume").isNotNull())
 
 
-def upsert_bars(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Start (and run to the end of the available input) the bar upsert stream."""
-    stream = bar_versions(stream_table(spark, data_dir, "bar_feed", max_files_per_trigger))
-    query = _start(stream, table_path, BAR_KEY, checkpoint)
-    run_to_end(query)
-    return query
+def upsert_bars(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge all bars landed since the last run into ``table_path``; per bar the largest seq stays."""
+    stream = valid_bars(stream_table(spark, data_dir, "bar_feed", max_files_per_trigger))
+    return _run(stream, table_path, BAR_KEY, ("seq",), checkpoint)
 
 
-def score_versions(scores: DataFrame) -> DataFrame:
-    """Per bar and model, the latest score (then larger score_id) with its signal."""
-    best = scores.groupBy(*SCORE_KEY).agg(
-        F.max_by(F.struct("proba", "score_id"), F.struct("scored_at", "score_id")).alias("_s")
-    )
-    p: Column = nan_to_null("_s.proba")
-    return best.select(*SCORE_KEY, p.alias("proba"), signal(p).alias("signal"))
+def scored_signals(scores: DataFrame) -> DataFrame:
+    """Every landed score with its signal and the columns that tell its version."""
+    p = nan_to_null("proba")
+    return scores.select(*SCORE_KEY, p.alias("proba"), signal(p).alias("signal"), *SCORE_VERSION)
 
 
-def refresh_signals(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Start (and run to the end of the available input) the signal refresh stream."""
-    stream = score_versions(stream_table(spark, data_dir, "signal_scores", max_files_per_trigger))
-    query = _start(stream, table_path, SCORE_KEY, checkpoint)
-    run_to_end(query)
-    return query
+def refresh_signals(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge all scores landed since the last run into ``table_path``; per bar and model the latest stays."""
+    stream = scored_signals(stream_table(spark, data_dir, "signal_scores", max_files_per_trigger))
+    return _run(stream, table_path, SCORE_KEY, SCORE_VERSION, checkpoint)
 
 
 def streaming_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
