@@ -46,22 +46,20 @@ def _brute(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[*KEY, "n", "psi"])
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 17])
-def test_drift_matches_brute_force_for_any_range_cut(spark, ranges):
+@pytest.mark.parametrize("margin", [0.0, 0.005, 0.3, 1.0])
+def test_drift_matches_brute_force_for_any_cuts(spark, margin):
     pdf = _rows()
     df = spark.createDataFrame(pdf, "symbol string, interval string, bar_time timestamp_ntz, split string, x double, tie double")
-    got = spark_pdf(drift.drift_by_year(df, ["x", "tie"], ranges))
+    got = spark_pdf(drift.drift_by_year(df, ["x", "tie"], margin=margin))
     assert_frames_match(got, _brute(pdf), KEY, rtol=1e-9, atol=1e-12)
 
 
-def test_value_ranks_are_positions(spark):
-    pdf = pd.DataFrame({"k": ["a"] * 50 + ["b"] * 7, "value": [float(v % 9) for v in range(57)]})
-    ranked = spark_pdf(drift.value_ranks(spark.createDataFrame(pdf), ["k"], "value", 5))
-    for k, g in ranked.groupby("k"):
-        g = g.sort_values("_rank")
-        assert list(g["_rank"]) == list(range(1, len(g) + 1))
-        assert list(g["value"]) == sorted(g["value"])
-        assert set(g["_n"]) == {len(g)}
+def test_edges_are_the_values_at_nearest_ranks(spark):
+    pdf = pd.DataFrame({"k": ["a"] * 50 + ["b"] * 7 + ["c"], "value": [float(v * 7 % 23) for v in range(58)]})
+    edges = drift.decile_edges(spark.createDataFrame(pdf), ["k"], ["value"]).collect()
+    for k, g in pdf.groupby("k"):
+        ordered = sorted(g["value"])
+        assert [r.edges for r in edges if r.k == k] == [[ordered[math.ceil(d * len(g) / 10) - 1] for d in range(1, 10)]]
 
 
 def test_drift_matches_reference_sql(spark, sf001, duck001):

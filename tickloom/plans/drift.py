@@ -12,5 +12,4 @@ from tickloom.plans.features import build_features
 def feature_drift_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index of every feature per series and calendar year, bins from train deciles."""
     labelled = splits.train_val_test(build_features(spark, data_dir))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return drift.drift_by_year(labelled, FEATURES, ranges)
+    return drift.drift_by_year(labelled, FEATURES)
