@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -92,21 +93,46 @@ def test_feature_stream_matches_batch_features_and_survives_restart(spark, sf001
     sf.run_feature_stream(spark, os.path.dirname(landing), f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
     _land(paths, landing, 3)
     sf.run_feature_stream(spark, os.path.dirname(landing), f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
-    got = spark_pdf(spark.read.schema(sf.OUTPUT_SCHEMA).parquet(f"{work}/out"))
+    got = spark_pdf(sf.read_stream_features(spark, f"{work}/out"))
     assert not got.duplicated(KEY).any()
     want = spark_pdf(_batch_reference(spark, sf001))
     assert_frames_match(got, want, KEY, rtol=1e-7, atol=1e-9, tol=LOOSE)
 
 
-@pytest.mark.parametrize("start", [None, 50.0])
-@pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 1000])
-def test_ema_path_equals_the_recurrence(start, n):
-    x = np.random.default_rng(n).normal(100, 5, n)
-    e, want = start, []
-    for v in x:
-        e = v if e is None else (1 - 2 / 27) * e + 2 / 27 * v
-        want.append(e)
-    assert np.allclose(sf.ema_path(x, 2 / 27, start), np.array(want), rtol=1e-13, atol=0)
+def _landings(days):
+    """Made-up landings of two series: late bars, repeats, restatements and gaps in their values."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for seq in range(days):
+        for k, symbol in enumerate(("HOT", "FEW")[: 1 + (seq % 3 == 0)]):
+            day = seq - int(rng.integers(1, 4)) if seq % 11 == 5 else seq
+            close = float(100 + 10 * np.sin(seq / 9) + rng.normal())
+            rows.append((symbol, "1d", dt.datetime(2020, 1, 1) + dt.timedelta(days=day), 2 * seq + k, None if seq % 17 == 3 else close, close + 1, close - 1.5, float(rng.integers(1, 999))))
+    return rows
+
+
+@pytest.mark.parametrize("cuts", [[0], [0, 1, 2, 9, 30, 31, 200], [0, 350]])
+def test_feature_batches_of_any_size_equal_one_pass(spark, tmp_path, cuts):
+    schema = "symbol string, interval string, bar_time timestamp_ntz, seq long, close double, high double, low double, volume double"
+    rows = _landings(400)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/bar_feed.parquet")
+    for n, (a, b) in enumerate(zip(cuts, [*cuts[1:], 400])):
+        batch = spark.createDataFrame([r for r in rows if 2 * a <= r[3] < 2 * b], schema)
+        for _ in range(1 + n % 2):  # a replayed batch changes nothing
+            sf.append_features(batch, n, f"{tmp_path}/out", f"{tmp_path}/bars")
+    got = spark_pdf(sf.read_stream_features(spark, f"{tmp_path}/out"))
+    want = spark_pdf(_batch_reference(spark, tmp_path))
+    assert len(want) > 400
+    assert_frames_match(got, want, KEY, rtol=1e-7, atol=1e-9, tol=LOOSE)
+
+
+def test_a_long_backlog_is_cut_into_chunks_and_buckets(spark):
+    schema = "symbol string, interval string, bar_time timestamp_ntz, seq long, close double, high double, low double, volume double"
+    feed, state = spark.createDataFrame(_landings(900), schema), spark.createDataFrame([], sf.STATE_SCHEMA)
+    whole, cut = (sf.accepted_bars(feed, state, seq_bucket) for seq_bucket in (10**6, 50))
+    assert set(whole.collect()) == set(cut.collect())
+    frames = [spark_pdf(sf.resumed_frame(whole, state, chunk_rows).select(*KEY, *feat.FEATURES)) for chunk_rows in (10**6, 100)]
+    assert_frames_match(*frames, KEY, rtol=1e-7, atol=1e-9, tol=LOOSE)
 
 
 def _daily(spark, rows):

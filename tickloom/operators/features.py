@@ -43,6 +43,9 @@ BAR_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 #: Spans of the exponential averages.
 EMA_FAST, EMA_SLOW, MACD_SIGNAL, ATR_SPAN = 12, 26, 9, 14
 
+#: The exponential averages that a later run can go on from.
+AVERAGES = ("ema_12", "ema_26", "atr", "macd_sig")
+
 #: Longest trailing frame (20 returns need 21 closes) plus one row of slack.
 TRAILING_ROWS = 22
 
@@ -81,12 +84,21 @@ def indicator_frame(
     time_col: str = "bar_time",
     chunk_rows: int = CHUNK_ROWS,
     with_target: bool = True,
+    resumed: bool = False,
 ) -> DataFrame:
     """Every bar of ``bars`` with all 27 features (and ``target``), warm-up rows included.
 
     ``bars`` must have ``close``, ``high``, ``low`` and ``volume`` present.
     The result keeps ``_idx``, the position of the row in its series.
+
+    With ``resumed``, a series may begin with its last bars of an earlier run. On
+    these the columns ``last_`` + each of ``AVERAGES`` hold the averages that run ended
+    with; on new bars they are NULL. An average of equal values is that value, so
+    the new bars go on from it. The result then also has ``atr``, not yet divided by the close.
     """
+    def resume(name: str, source: Column) -> Column:
+        return F.coalesce(F.col(f"last_{name}"), source) if resumed else source
+
     keys = list(keys)
     w = chunk_window(keys)
     df = with_halo(index_series(bars, keys, time_col), back=HALO_ROWS, ahead=1 if with_target else 0, chunk_rows=chunk_rows)
@@ -124,9 +136,13 @@ def indicator_frame(
     )
     if with_target:
         df = df.withColumn("target", direction(close, F.col("_next"))).drop("_next")
-    df = add_emas(df, {"ema_12": ("close", EMA_FAST), "ema_26": ("close", EMA_SLOW), "_atr": ("_tr", ATR_SPAN)}, keys)
+    df = add_emas(df, {
+        "ema_12": (resume("ema_12", close), EMA_FAST),
+        "ema_26": (resume("ema_26", close), EMA_SLOW),
+        "atr": (resume("atr", F.col("_tr")), ATR_SPAN),
+    }, keys)
     df = df.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-    df = add_emas(df, {"macd_sig": ("macd", MACD_SIGNAL)}, keys)
+    df = add_emas(df, {"macd_sig": (resume("macd_sig", F.col("macd")), MACD_SIGNAL)}, keys)
     sma20, sd20 = F.col("sma_20"), F.col("_sd_20")
     upper, lower = sma20 + 2 * sd20, sma20 - 2 * sd20
     weekday = F.weekday(F.col(time_col)).cast("double")
@@ -142,7 +158,7 @@ def indicator_frame(
             "macd_hist": F.col("macd") - F.col("macd_sig"),
             "bb_width": ratio(upper - lower, sma20 + F.lit(EPS)),
             "bb_pct_b": ratio(close - lower, upper - lower + F.lit(EPS)),
-            "atr_14": ratio(F.col("_atr"), close + F.lit(EPS)),
+            "atr_14": ratio(F.col("atr"), close + F.lit(EPS)),
             "true_range": ratio(high - low, F.col("_prev") + F.lit(EPS)),
             "daily_range_pct": ratio(close - low, high - low + F.lit(EPS)),
             "dow_sin": dow_sin,
@@ -151,8 +167,8 @@ def indicator_frame(
             "mth_cos": mth_cos,
         }
     )
-    df = home_rows(df).drop("_chunk", "_prev", "_d", "_sd_20", "_tr", "_obv", "_up", "_down", "_atr")
-    return df
+    df = home_rows(df).drop("_chunk", "_prev", "_d", "_sd_20", "_tr", "_obv", "_up", "_down")
+    return df if resumed else df.drop("atr")
 
 
 def finite_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,217 +6,121 @@ accepted before (restatements, repeats and late bars are ignored). Accepted
 bars get the 27 features exactly as the batch feature table defines them over
 the accepted bars, with recurrences started at the first accepted bar.
 
-State per series (``applyInPandasWithState``) is small and bounded: the last
-accepted time, the four exponential averages, on-balance volume, the count of
-accepted bars and a buffer of the last 21 bars for the trailing frames. Rows
-go to an append-only Parquet sink; the query checkpoint makes a restart
-neither lose nor repeat output rows.
+Each micro-batch runs the batch operators on its new bars, so a backlog of any
+size, years of history included, is cut into chunks like any other table
+and no task holds a whole series. What a series hands to the next batch is small:
+its last bars for the trailing frames, and the exponential averages on the last
+one. On-balance volume is only used relative to its own trailing mean, so it
+can start anew at the first of these bars.
+
+Features are written to one folder per batch and the handed-over bars to one of two
+folders in turn. A batch that is replayed after a restart reads what its
+predecessor left and replaces its own output, so no row is lost or repeated.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.columns import EPS
-from tickloom.operators.features import ATR_SPAN, EMA_FAST, EMA_SLOW, FEATURES, MACD_SIGNAL
+from tickloom.functions.columns import nan_to_null
+from tickloom.operators.features import AVERAGES, FEATURES, finite_rows, indicator_frame
+from tickloom.operators.series import CHUNK_ROWS, IDX, SERIES_KEYS
 from tickloom.streaming.common import run_to_end, scratch_location, stream_table
 
-#: Bars kept per series for the trailing frames (20 returns need 21 closes).
+#: Bars handed over per series for the trailing frames (20 returns need 21 closes).
 BUFFER_ROWS = 21
 
-OUTPUT_SCHEMA = T.StructType(
-    [T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType()),
-     T.StructField("bar_time", T.TimestampNTZType())]
-    + [T.StructField(f, T.DoubleType()) for f in FEATURES]
-)
-STATE_SCHEMA = T.StructType([T.StructField("blob", T.StringType())])
+#: Landings whose order is looked through in one task.
+SEQ_BUCKET = 1_000_000
 
-_ALPHA = {name: 2.0 / (span + 1.0) for name, span in
-          (("ema_12", EMA_FAST), ("ema_26", EMA_SLOW), ("atr", ATR_SPAN), ("macd_sig", MACD_SIGNAL))}
+_VALUES = ("close", "high", "low", "volume")
 
 
-def _valid(rows: pd.DataFrame) -> pd.Series:
-    ok = pd.Series(True, index=rows.index)
-    for c in ("close", "volume", "high", "low"):
-        ok &= rows[c].notna() & ~np.isnan(rows[c].astype("float64"))
-    return ok
+def _bar_table(values: Sequence[str]) -> T.StructType:
+    key = T.StructType().add("symbol", T.StringType()).add("interval", T.StringType()).add("bar_time", T.TimestampNTZType())
+    return T.StructType(key.fields + [T.StructField(v, T.DoubleType()) for v in values])
 
 
-def accept(rows: pd.DataFrame, last_time) -> pd.DataFrame:
-    """Rows (in seq order) later than every earlier accepted bar of the series."""
-    rows = rows.sort_values("seq", kind="mergesort")
-    rows = rows[_valid(rows)]
-    times = rows["bar_time"].to_numpy()
-    if len(times) == 0:
-        return rows
-    floor = np.datetime64(last_time) if last_time is not None else np.datetime64("NaT")
-    running = np.maximum.accumulate(times)
-    before = np.concatenate(([floor], running[:-1]))
-    if last_time is not None:
-        before = np.where(np.isnat(before) | (before < floor), floor, before)
-    keep = np.isnat(before) | (times > before)
-    return rows[keep]
+OUTPUT_SCHEMA = _bar_table(FEATURES)
+STATE_SCHEMA = _bar_table((*_VALUES, *[f"last_{a}" for a in AVERAGES]))
 
 
-#: Rows per block of the vectorised recurrence: (1 - alpha) ** -EMA_BLOCK stays
-#: far from overflow and rounding for every span used here.
-EMA_BLOCK = 128
+def accepted_bars(feed: DataFrame, state: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Complete bars later than all complete ones of their series with a smaller seq, and than those in ``state``.
 
-
-def ema_path(x: np.ndarray, alpha: float, start: float | None) -> np.ndarray:
-    """Exponential average along ``x``: e_j = (1 - alpha) e_{j-1} + alpha x_j.
-
-    ``start`` is the value before ``x`` (None starts at the first value).
-    Within a block of rows the recurrence is a rescaled running sum,
-    q^j * (q e + cumsum(alpha x_k q^-k)), and blocks chain through their
-    last value, so no row is visited by a Python loop.
+    Only the first landing of a bar can be accepted. The latest time so far is a
+    running maximum inside buckets of seq, joined with the maximum of the
+    buckets before, so a series with very many landings spreads over many tasks.
+    """
+    complete = feed.withColumns({c: nan_to_null(c) for c in _VALUES}).dropna(subset=list(_VALUES))
+    first = complete.groupBy(*SERIES_KEYS, "bar_time").agg(*[F.min_by(c, "seq").alias(c) for c in _VALUES], F.min("seq").alias("seq"))
+    first = first.withColumn("_bucket", F.floor(F.col("seq") / seq_bucket))
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = first.groupBy(*SERIES_KEYS, "_bucket").agg(F.max("bar_time").alias("_end"))
+    buckets = buckets.select(*SERIES_KEYS, "_bucket", F.max("_end").over(earlier).alias("_carried"))
+    stored = state.groupBy(*SERIES_KEYS).agg(F.max("bar_time").alias("_stored"))
+    inside = Window.partitionBy(*SERIES_KEYS, "_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    rows = first.withColumn("_inside", F.max("bar_time").over(inside))
+    rows = rows.join(buckets, [*SERIES_KEYS, "_bucket"]).join(stored, list(SERIES_KEYS), "left")
+    latest = F.greatest("_inside", "_carried", "_stored")
+    return rows.where(latest.isNull() | (F.col("bar_time") > latest)).select(*SERIES_KEYS, "bar_time", *_VALUES)
+
+
+def resumed_frame(accepted: DataFrame, state: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Indicators of newly accepted bars, with the handed-over bars of their series before them."""
+    going_on = state.join(accepted.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_semi")
+    return indicator_frame(going_on.unionByName(accepted, allowMissingColumns=True), chunk_rows=chunk_rows, with_target=False, resumed=True)
+
+
+def next_state(frame: DataFrame, state: DataFrame) -> DataFrame:
+    """Last bars and averages of every series in ``frame``; other series keep those they had."""
+    ends = frame.groupBy(*SERIES_KEYS).agg(F.max(IDX).alias("_end"), *[F.max_by(a, IDX).alias(f"end_{a}") for a in AVERAGES])
+    last = frame.join(ends, list(SERIES_KEYS)).where(F.col(IDX) > F.col("_end") - BUFFER_ROWS)
+    last = last.select(*SERIES_KEYS, "bar_time", *_VALUES, *[F.col(f"end_{a}").alias(f"last_{a}") for a in AVERAGES])
+    return last.unionByName(state.join(ends, list(SERIES_KEYS), "left_anti"))
+
+
+def append_features(batch: DataFrame, batch_id: int, table_path: str, state_path: str) -> None:
+    """Write the features of one micro-batch, and what its series hand to the next one."""
+    spark = batch.sparkSession
+    state = spark.createDataFrame([], STATE_SCHEMA)
+    if batch_id:
+        state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/{(batch_id - 1) % 2}")
+    accepted = accepted_bars(batch, state).persist()
+    frame = resumed_frame(accepted, state).persist()
+    new = finite_rows(frame.where(F.col(f"last_{AVERAGES[0]}").isNull()), FEATURES)
+    new.select(*OUTPUT_SCHEMA.names).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+    next_state(frame, state).write.mode("overwrite").parquet(f"{state_path}/{batch_id % 2}")
+    frame.unpersist()
+    accepted.unpersist()
+
+
+def run_feature_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the features of all bars landed since the last run to ``table_path``.
+
+    A table belongs to one checkpoint; a new checkpoint needs a new table.
     """
-    x = np.asarray(x, dtype="float64")
-    out = np.empty(len(x))
-    if len(x) == 0:
-        return out
-    q = 1.0 - alpha
-    carry = float(x[0]) if start is None else float(start)
-    powers = q ** np.arange(EMA_BLOCK)
-    for lo in range(0, len(x), EMA_BLOCK):
-        block = x[lo:lo + EMA_BLOCK]
-        p = powers[: len(block)]
-        out[lo:lo + len(block)] = p * (q * carry + np.cumsum(alpha * block / p))
-        carry = out[lo + len(block) - 1]
-    return out
-
-
-def _ratio(x, y):
-    with np.errstate(divide="ignore", invalid="ignore"):
-        out = np.where(y == 0, np.nan, x / np.where(y == 0, 1.0, y))
-    return out
-
-
-def extend(state: dict, new: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
-    """Features of newly accepted bars given the series state; returns the new state too."""
-    hist = pd.DataFrame(state.get("buffer", []), columns=["close", "high", "low", "volume", "obv"])
-    n_old = len(hist)
-    new = new[["bar_time", "close", "high", "low", "volume"]].reset_index(drop=True)
-    frame = pd.concat([hist.drop(columns="obv"), new[["close", "high", "low", "volume"]]], ignore_index=True)
-    close, high, low, volume = (frame[c].astype("float64") for c in ("close", "high", "low", "volume"))
-    prev = close.shift(1)
-    first_ever = state.get("count", 0) == 0
-    ret1 = pd.Series(_ratio(close.values, prev.values) - 1)
-    d = close - prev
-    steps = np.sign(d.fillna(0.0)).to_numpy() * volume.to_numpy()
-    new_steps = steps[n_old:].copy()
-    if first_ever:
-        new_steps[0] = 0.0
-    obv = np.empty(len(frame))
-    obv[:n_old] = hist["obv"].to_numpy() if n_old else []
-    obv[n_old:] = state.get("obv", 0.0) + np.cumsum(new_steps)
-    obv = pd.Series(obv)
-
-    def full(x, n, fn):
-        r = x.rolling(n, min_periods=n)
-        return getattr(r, fn)()
-
-    sma10, sma20, sd20 = full(close, 10, "mean"), full(close, 20, "mean"), full(close, 20, "std")
-    up = full(d.clip(lower=0).where(d.notna()), 14, "mean")
-    down = full((-d).clip(lower=0).where(d.notna()), 14, "mean")
-    # the bar's range, or the farther of its ends from the close before it, where there is one
-    ends = np.stack([high.to_numpy(), low.to_numpy()])
-    tr = pd.Series(np.fmax(ends[0] - ends[1], np.fmax.reduce(np.abs(ends - prev.to_numpy()))))
-    sl = slice(n_old, len(frame))
-    out_ema = {
-        name: ema_path(src, _ALPHA[name], state.get(name))
-        for name, src in (("ema_12", close.iloc[sl].to_numpy()), ("ema_26", close.iloc[sl].to_numpy()),
-                          ("atr", tr.iloc[sl].to_numpy()))
-    }
-    out_ema["macd_sig"] = ema_path(out_ema["ema_12"] - out_ema["ema_26"], _ALPHA["macd_sig"], state.get("macd_sig"))
-    ema = {k: (float(v[-1]) if len(v) else state.get(k)) for k, v in out_ema.items()}
-    c = close.iloc[sl].to_numpy()
-    s20 = sma20.iloc[sl].to_numpy()
-    upper, lower = s20 + 2 * sd20.iloc[sl].to_numpy(), s20 - 2 * sd20.iloc[sl].to_numpy()
-    macd = out_ema["ema_12"] - out_ema["ema_26"]
-    weekday = new["bar_time"].dt.weekday.to_numpy().astype(float)
-    month = new["bar_time"].dt.month.to_numpy().astype(float)
-    feats = {
-        "ret_1": ret1.iloc[sl].to_numpy(),
-        "ret_5": _ratio(c, close.shift(5).iloc[sl].to_numpy()) - 1,
-        "ret_10": _ratio(c, close.shift(10).iloc[sl].to_numpy()) - 1,
-        "vol_10": full(ret1, 10, "std").iloc[sl].to_numpy(),
-        "vol_20": full(ret1, 20, "std").iloc[sl].to_numpy(),
-        "sma_10": sma10.iloc[sl].to_numpy(),
-        "sma_20": s20,
-        "ema_12": out_ema["ema_12"],
-        "ema_26": out_ema["ema_26"],
-        "sma_ratio_10_20": _ratio(sma10.iloc[sl].to_numpy(), s20 + EPS),
-        "roc_10": _ratio(c, close.shift(10).iloc[sl].to_numpy()) - 1,
-        "price_vs_sma20": _ratio(c - s20, s20 + EPS),
-        "rsi_14": 100 - _ratio(100.0, 1 + _ratio(up.iloc[sl].to_numpy(), down.iloc[sl].to_numpy() + EPS)),
-        "macd": macd,
-        "macd_sig": out_ema["macd_sig"],
-        "macd_hist": macd - out_ema["macd_sig"],
-        "bb_width": _ratio(upper - lower, s20 + EPS),
-        "bb_pct_b": _ratio(c - lower, upper - lower + EPS),
-        "atr_14": _ratio(out_ema["atr"], c + EPS),
-        "true_range": _ratio((high - low).iloc[sl].to_numpy(), prev.iloc[sl].to_numpy() + EPS),
-        "daily_range_pct": _ratio(c - low.iloc[sl].to_numpy(), (high - low).iloc[sl].to_numpy() + EPS),
-        "volume_zscore": _ratio((volume - full(volume, 20, "mean")).iloc[sl].to_numpy(), full(volume, 20, "std").iloc[sl].to_numpy() + EPS),
-        "obv_zscore": _ratio((obv - full(obv, 20, "mean")).iloc[sl].to_numpy(), full(obv, 20, "std").iloc[sl].to_numpy() + EPS),
-        "dow_sin": np.sin(2 * math.pi * weekday / 7), "dow_cos": np.cos(2 * math.pi * weekday / 7),
-        "mth_sin": np.sin(2 * math.pi * month / 12), "mth_cos": np.cos(2 * math.pi * month / 12),
-    }
-    out = pd.DataFrame({"bar_time": new["bar_time"].values, **feats})
-    keep = np.isfinite(out[list(FEATURES)].to_numpy(dtype="float64")).all(axis=1)
-    tail = pd.DataFrame({"close": close, "high": high, "low": low, "volume": volume, "obv": obv}).tail(BUFFER_ROWS)
-    new_state = {
-        **{k: ema[k] for k in _ALPHA},
-        "obv": float(obv.iloc[-1]) if len(obv) else state.get("obv", 0.0),
-        "count": state.get("count", 0) + len(new),
-        "last_time": str(new["bar_time"].iloc[-1]) if len(new) else state.get("last_time"),
-        "buffer": tail.to_numpy().tolist(),
-    }
-    return new_state, out[keep]
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = json.loads(state.get[0]) if state.exists else {}
-    rows = pd.concat(list(batches), ignore_index=True)
-    last = pd.Timestamp(current["last_time"]) if current.get("last_time") else None
-    accepted = accept(rows, last)
-    if len(accepted):
-        current, out = extend(current, accepted)
-        state.update((json.dumps(current),))
-        if len(out):
-            yield out.assign(symbol=key[0], interval=key[1])[[f.name for f in OUTPUT_SCHEMA.fields]]
-
-
-def feature_stream(feed: DataFrame) -> DataFrame:
-    """Streaming features of accepted bars, one output row per accepted bar with finite features."""
-    cols = ["symbol", "interval", "bar_time", "seq", "close", "high", "low", "volume"]
-    return feed.select(*cols).groupBy("symbol", "interval").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def run_feature_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Run the feature stream over the available feed, appending to ``table_path``."""
-    stream = feature_stream(stream_table(spark, data_dir, "bar_feed", max_files_per_trigger))
-    query = (
-        stream.writeStream.outputMode("append").format("parquet").option("path", table_path)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_features(batch, batch_id, table_path, f"{checkpoint}-bars")
+
+    feed = stream_table(spark, data_dir, "bar_feed", max_files_per_trigger).select(*SERIES_KEYS, "bar_time", "seq", *_VALUES)
+    query = feed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)
     return query
 
 
+def read_stream_features(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that feature streams have appended so far."""
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(table_path).select(*OUTPUT_SCHEMA.names)
+
+
 def incremental_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental feature stream over the landed feed into a fresh table and read it back."""
     where = scratch_location(spark, "feature-stream")
     run_feature_stream(spark, data_dir, f"{where}/features", f"{where}/checkpoint")
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{where}/features")
+    return read_stream_features(spark, f"{where}/features")
