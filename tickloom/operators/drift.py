@@ -12,8 +12,7 @@ Exact deciles need ranks, but not a sort of every value of every feature.
 Approximate quantiles a little below and above each decile cut the values into slots.
 Counting the slots tells which one holds each decile and at which place, and only
 the few values in those slots are put in order. Any cuts give the same deciles; good
-ones leave fewer values to order. Nothing with a row per bar and feature is stored
-or shuffled whole: counts are combined before each shuffle.
+ones leave fewer values to order. No table with a row per bar and feature is stored.
 """
 
 from __future__ import annotations
