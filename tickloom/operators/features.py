@@ -78,6 +78,19 @@ def direction(close: Column, later: Column) -> Column:
     )
 
 
+def calendar_columns(time_col: str) -> dict[str, Column]:
+    """Weekday and month of a bar as points on the unit circle."""
+    dow_sin, dow_cos = cyclical(F.weekday(F.col(time_col)).cast("double"), 7)
+    mth_sin, mth_cos = cyclical(F.month(F.col(time_col)).cast("double"), 12)
+    return {"dow_sin": dow_sin, "dow_cos": dow_cos, "mth_sin": mth_sin, "mth_cos": mth_cos}
+
+
+def place_in_range() -> Column:
+    """Where the close sits between the bar's low (0) and high (1)."""
+    close, high, low = F.col("close"), F.col("high"), F.col("low")
+    return ratio(close - low, high - low + F.lit(EPS))
+
+
 def indicator_frame(
     bars: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
@@ -145,10 +158,6 @@ def indicator_frame(
     df = add_emas(df, {"macd_sig": (resume("macd_sig", F.col("macd")), MACD_SIGNAL)}, keys)
     sma20, sd20 = F.col("sma_20"), F.col("_sd_20")
     upper, lower = sma20 + 2 * sd20, sma20 - 2 * sd20
-    weekday = F.weekday(F.col(time_col)).cast("double")
-    month = F.month(F.col(time_col)).cast("double")
-    dow_sin, dow_cos = cyclical(weekday, 7)
-    mth_sin, mth_cos = cyclical(month, 12)
     df = df.withColumns(
         {
             "sma_ratio_10_20": ratio(F.col("sma_10"), sma20 + F.lit(EPS)),
@@ -160,11 +169,8 @@ def indicator_frame(
             "bb_pct_b": ratio(close - lower, upper - lower + F.lit(EPS)),
             "atr_14": ratio(F.col("atr"), close + F.lit(EPS)),
             "true_range": ratio(high - low, F.col("_prev") + F.lit(EPS)),
-            "daily_range_pct": ratio(close - low, high - low + F.lit(EPS)),
-            "dow_sin": dow_sin,
-            "dow_cos": dow_cos,
-            "mth_sin": mth_sin,
-            "mth_cos": mth_cos,
+            "daily_range_pct": place_in_range(),
+            **calendar_columns(time_col),
         }
     )
     df = home_rows(df).drop("_chunk", "_prev", "_d", "_sd_20", "_tr", "_obv", "_up", "_down")

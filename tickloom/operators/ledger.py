@@ -53,6 +53,7 @@ def ledger(
     size: Column | None = None,
     proportional_cost: bool = False,
     chunk_rows: int = CHUNK_ROWS,
+    numbered: bool = False,
 ) -> DataFrame:
     """Backtest ledger per key in time order.
 
@@ -62,7 +63,9 @@ def ledger(
     0 on the first row; ``position`` is the previous row's signal (0 first).
     ``cost`` (a number or column) is charged where the position changes, or
     times the absolute change with ``proportional_cost``. Thresholds and cost
-    may be columns, for grids.
+    may be columns, for grids. With ``numbered``, ``scored`` already has ``_idx``,
+    counted from 0 per key: rows that several settings or models share are then
+    put in order once, before they are multiplied.
 
     Adds ``ret, position, cost, strat_cum, bh_cum`` plus ``_idx``,
     ``_prev_cum`` (equity on the previous row) and the drawdowns
@@ -71,7 +74,7 @@ def ledger(
     keys = list(keys)
     w = chunk_window(keys)
     staged = scored.withColumn("_size", size if size is not None else signal("proba", long, short).cast("double"))
-    df = with_halo(index_series(staged, keys, time_col), back=2, ahead=0, chunk_rows=chunk_rows)
+    df = with_halo(staged if numbered else index_series(staged, keys, time_col), back=2, ahead=0, chunk_rows=chunk_rows)
     first = F.col(IDX) == 0
     df = df.withColumns(
         {

@@ -16,7 +16,7 @@ from tickloom.functions.columns import PERIODS_PER_YEAR, money_text, percent_tex
 from tickloom.operators import ledger as led
 from tickloom.operators import scores as sc
 from tickloom.operators import splits
-from tickloom.operators.series import IDX, SERIES_KEYS
+from tickloom.operators.series import IDX, SERIES_KEYS, index_series
 from tickloom.plans.bars import load_bars
 from tickloom.plans.features import build_features
 from tickloom.sources import store
@@ -130,11 +130,12 @@ def _params(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_metrics(window: DataFrame, params: DataFrame) -> DataFrame:
     """Metrics per (setting, series) of the ledger under each stored setting.
 
-    Every scored bar meets every setting; Spark broadcasts the settings if their
-    measured size allows it.
+    Every scored bar meets every setting, after the bars have been numbered; Spark
+    broadcasts the settings if their measured size allows it.
     """
     keys = ["param_id", *SERIES_KEYS]
-    rows = led.ledger(window.join(params, how="cross"), keys=keys, long=F.col("_long"), short=F.col("_short"), cost=F.col("_cost"))
+    grid = index_series(window).join(params, how="cross")
+    rows = led.ledger(grid, keys=keys, long=F.col("_long"), short=F.col("_short"), cost=F.col("_cost"), numbered=True)
     return led.metrics(rows, keys=keys, periods=F.col("_periods"))
 
 
@@ -179,9 +180,9 @@ def model_tag_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = scores.select("model_tag").distinct()
     window = splits.test_slice(build_features(spark, data_dir).select(*KEY, "close"))
     current = sc.latest_scores(scores).select(*KEY, "model_tag", "proba")
-    per_tag = window.join(tags, how="cross").join(current, [*KEY, "model_tag"], "left")
+    per_tag = index_series(window).join(tags, how="cross").join(current, [*KEY, "model_tag"], "left")
     keys = [*SERIES_KEYS, "model_tag"]
-    return led.metrics(led.ledger(per_tag, keys=keys), keys=keys).select(*keys, *led.METRIC_COLUMNS)
+    return led.metrics(led.ledger(per_tag, keys=keys, numbered=True), keys=keys).select(*keys, *led.METRIC_COLUMNS)
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,13 +93,13 @@ def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday and month as points on the unit circle."""
-    return _part(spark, data_dir, "dow_sin", "dow_cos", "mth_sin", "mth_cos")
+    """Weekday and month as points on the unit circle; each bar on its own, without any window."""
+    return feature_bars(spark, data_dir).select(*KEY, *[c.alias(name) for name, c in feat.calendar_columns("bar_time").items()])
 
 
 def range_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the close sits in the bar's high-low range."""
-    return _part(spark, data_dir, "daily_range_pct")
+    """Where the close sits in the bar's high-low range; each bar on its own, without any window."""
+    return feature_bars(spark, data_dir).select(*KEY, feat.place_in_range().alias("daily_range_pct"))
 
 
 def compact_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
