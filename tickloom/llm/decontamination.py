@@ -3,7 +3,8 @@
 Documents that share a run of five words with a benchmark item are compared
 with it. The longest run common to both is marked in both and the search repeats
 on what is left, so passages are found in any order. An item counts as leaked if
-the marked runs cover enough of its words.
+the marked runs cover enough of its words. Runs that many documents share, such as
+a stock phrase, are left out of the search where they cannot make up a leak alone.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SHORTEST_TILE = 5
 LEAKED_SHARE = 0.6
 #: Bits of the filter of benchmark seeds that is sent to every task: 2 MB for a benchmark of any size.
 FILTER_BITS = 1 << 24
+#: Items that one row compares a document with, about.
+ITEMS_TOGETHER = 1_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BLANKED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -87,15 +90,48 @@ def _seed_bits(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seeds(items: DataFrame, shortest: int) -> DataFrame:
-    schema = pa.schema([("item_id", pa.int64()), ("seed", pa.int64())])
+    """``(item, words, place, seed)`` for every run of ``shortest`` words in an item."""
+    schema = pa.schema([("item", pa.int64()), ("words", pa.int32()), ("place", pa.int32()), ("seed", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for item_id, text in zip(b.column(0).to_pylist(), b.column(1)):
-                codes = np.unique(window_codes(word_codes(text.as_py()), shortest))
-                yield batch(schema, (np.full(len(codes), item_id), codes.view(np.int64)))
+            for item, text in zip(b.column(0).to_pylist(), b.column(1)):
+                words = word_codes(text.as_py())
+                codes = window_codes(words, shortest)
+                n = len(codes)
+                yield batch(schema, (np.full(n, item), np.full(n, len(words), np.int32), np.arange(n, dtype=np.int32), codes.view(np.int64)))
 
-    return items.select("item_id", "item_text").mapInArrow(run, "item_id long, seed long")
+    return items.select("item", "item_text").mapInArrow(run, "item long, words int, place int, seed long")
+
+
+def telling_places(places: np.ndarray, documents: np.ndarray, words: int, shortest: int, share: float) -> np.ndarray:
+    """Which runs of an item of ``words`` words every document that holds a leak of it must share one of.
+
+    ``documents`` counts the documents with the run at each of ``places``. The most
+    frequent runs are left out as long as all words in those left out come to less than a leak.
+    """
+    telling, spared = np.ones(len(places), bool), np.zeros(words, bool)
+    left_out = 0
+    for k in np.argsort(-documents, kind="stable"):
+        run = slice(places[k], places[k] + shortest)
+        new = shortest - int(spared[run].sum())
+        if left_out + new < share * words:
+            spared[run] = True
+            left_out += new
+            telling[k] = False
+    return telling
+
+
+def _telling_seeds(seeds: DataFrame, picked: DataFrame, shortest: int, share: float) -> DataFrame:
+    """``(item, seed)`` that find all leaks; runs that no document has are of no use and go."""
+    documents = picked.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("documents"))
+
+    def choose(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("place")
+        telling = telling_places(own["place"].to_numpy(), own["documents"].to_numpy(), int(own["words"].iloc[0]), shortest, share)
+        return own.loc[telling, ["item", "seed"]].drop_duplicates()
+
+    return seeds.join(documents, "seed").groupBy("item").applyInPandas(choose, "item long, seed long")
 
 
 def leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST_TILE, share: float = LEAKED_SHARE) -> DataFrame:
@@ -104,12 +140,15 @@ def leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST_TILE, shar
     One row for each document and item with at least ``share`` of the item's words
     covered: ``(doc_id, item_id, item_words, covered_words, n_tiles, coverage)``;
     clean documents have none. Texts that are null or shorter than ``shortest``
-    words match nothing. Repeated rows give one result; other columns are
+    words match nothing. Repeated rows give one result; different texts under one
+    item_id, or under none, are items of their own. Other columns are
     ignored. A filter of fixed size, which lets no seed slip, picks the documents
     that are worth joining.
     """
     spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("long"), F.col("text").alias("item_text")).where("item_id is not null").dropDuplicates(["item_id"])
+    items = items.select(F.col("item_id").cast("long"), F.col("text").alias("item_text")).distinct()
+    items = staged(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    slots = max(1, -(-items.count() // ITEMS_TOGETHER))
     seeds = staged(_seeds(items, shortest), "benchmark-seeds")
 
     def set_bits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,8 +176,10 @@ def leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST_TILE, shar
                 yield batch(schema, list(zip(*rows)))
 
     picked = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pick, "doc_id long, text string, seeds array<long>"), "seeded-documents")
-    pairs = picked.select("doc_id", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "item_id").distinct()
-    wanted = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
+    telling = _telling_seeds(seeds, picked, shortest, share)
+    pairs = picked.select("doc_id", F.explode("seeds").alias("seed")).join(telling, "seed").select("doc_id", "item").distinct()
+    slot = F.pmod(F.xxhash64("item"), F.lit(slots))
+    wanted = pairs.join(items, "item").groupBy("doc_id", slot.alias("slot")).agg(F.collect_list(F.struct("item_id", "item_text")).alias("items")).drop("slot")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:
@@ -151,7 +192,8 @@ def leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST_TILE, shar
                     covered = sum(t[2] for t in found)
                     if covered >= share * len(item):
                         rows.append((doc_id, c["item_id"], len(item), covered, len(found), covered / len(item)))
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "item_words", "covered_words", "n_tiles", "coverage"])
+            out = pd.DataFrame(rows, columns=["doc_id", "item_id", "item_words", "covered_words", "n_tiles", "coverage"])
+            yield out.assign(item_id=pd.array([r[1] for r in rows], "Int64"))
 
     found = picked.select("doc_id", "text").join(wanted, "doc_id")
     return found.mapInPandas(compare, "doc_id long, item_id long, item_words int, covered_words int, n_tiles int, coverage double").distinct()
