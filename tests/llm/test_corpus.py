@@ -209,16 +209,18 @@ def test_url_rules_and_words():
     assert urls.split_url("https://A.Example.org/en/1?x=/#y") == ("a.example.org", "/en/1") and urls.split_url("no scheme") == ("", "")
     assert urls.fitting_rule("a.example.org", "/en/12", urls.RULES) == "example.org/en/1"
     assert urls.fitting_rule("example.org", "", urls.RULES) is None
-    assert urls.WordSplitter({"free": 9, "bets": 5, "be": 2}).split("freebets") == ["free", "bets"]
+    assert urls.split_name("freebets", [(0, 4, 9), (4, 4, 5), (4, 2, 2)], 16) == ["free", "bets"]
 
 
 def test_host_words_come_from_every_page(spark):
     common = [(k, "https://example.org/", "<p>other words</p>") for k in range(3_000)]
     rare = [(3_000 + k, f"https://Free{name}.example.com/", f"<b>free</b> {name}<script>freecasino</script>") for k, name in enumerate(["casino", "poker", "bingo"])]
-    splitter = urls.fit_words(spark.createDataFrame([*common, *rare, (4_000, None, None)], "page_id long, url string, html string"))
-    assert [splitter.split(f"free{name}") for name in ("casino", "poker", "bingo")] == [["free", "casino"], ["free", "poker"], ["free", "bingo"]]
-    whole = urls.WordSplitter({"other": 3_000, "words": 3_000, "free": 3, "casino": 1, "poker": 1, "bingo": 1})
-    assert splitter._unknown == whole._unknown and splitter._log == {w: whole._log[w] for w in ("free", "casino", "poker", "bingo")}
+    pages = spark.createDataFrame([*common, *rare, (4_000, None, None)], "page_id long, url string, html string")
+    counts = urls.word_counts(pages)
+    assert {tuple(r) for r in counts.collect()} == {("other", 3_000), ("words", 3_000), ("free", 3), ("casino", 1), ("poker", 1), ("bingo", 1)}
+    hosts = spark.createDataFrame([(f"free{name}.a1",) for name in ("casino", "poker", "bingo")] + [("",)], "host string")
+    got = {r.host: r.host_words for r in urls.host_words(hosts, counts).collect()}
+    assert got == {"": [], **{f"free{name}.a1": ["free", name, "a", "#"] for name in ("casino", "poker", "bingo")}}
 
 
 def test_top_matches_are_exact(spark):

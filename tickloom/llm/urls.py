@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import re
-import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.common import batch, read_corpus
+from tickloom.llm.common import batch, read_corpus, staged
 
 #: Host and start of the path, and the verdict for pages under them.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 #: Pages with a rule that teach the verdicts, at most.
 RULED_PAGES = 20_000
-REMEMBERED_NAMES = 200_000
+#: No part of a host name between dots is longer, so no word in one is.
+LONGEST_WORD = 63
 
 _LETTERS = re.compile(r"[^\W\d_]+|\d+")
 
@@ -48,44 +48,30 @@ def fitting_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
     return fit
 
 
-class WordSplitter:
-    """Splits a run of letters into its most likely words under a unigram model.
+def split_name(name: str, known: list[tuple[int, int, int]], total: int) -> list[str]:
+    """The most likely words of a run of letters under a unigram model.
 
-    ``others`` counts the running words of the same texts that ``counts`` leaves out.
+    ``known`` lists the words that stand in it as (start, length, count), out of
+    ``total`` counted words. A letter in none costs more than a word counted once.
     """
-
-    def __init__(self, counts: dict[str, int], others: int = 0) -> None:
-        total = sum(counts.values()) + others + 1
-        self._log = {w: math.log(n / total) for w, n in counts.items()}
-        self._longest = max(map(len, counts), default=1)
-        self._unknown = -math.log(total)
-        self._known: dict[str, list[str]] = {}
-
-    def split(self, name: str) -> list[str]:
-        if name in self._known:
-            return self._known[name]
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            # an unknown run costs as much as one rare word for each of its letters
-            choices = [(best[end - 1][0] + self._unknown - math.log(10), end - 1)]
-            for start in range(max(0, end - self._longest), end):
-                if (log := self._log.get(name[start:end])) is not None:
-                    choices.append((best[start][0] + log, start))
-            best.append(max(choices))
-        words, end = [], len(name)
-        while end:
-            words.append(name[best[end][1] : end])
-            end = best[end][1]
-        if len(self._known) > REMEMBERED_NAMES:
-            self._known.clear()
-        self._known[name] = words[::-1]
-        return self._known[name]
-
-
-def url_words(host: str, path: str, splitter: WordSplitter) -> list[str]:
+    log_total = math.log(total + 1)
+    ending = {}
+    for start, size, count in known:
+        ending.setdefault(start + size, []).append((start, math.log(count) - log_total))
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        choices = [(best[end - 1][0] - log_total - math.log(10), end - 1)]
+        best.append(max(choices + [(best[start][0] + log, start) for start, log in ending.get(end, [])]))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def address_words(host_words: list[str], path: str) -> list[str]:
     """Words of host and path; a number counts by its length only."""
-    words = [f"host:{w}" for part in _LETTERS.findall(host) for w in (splitter.split(part) if part.isalpha() else ["#" * len(part)])]
-    return words + [f"path:{'#' * len(w) if w[0].isdigit() else w.lower()}" for w in _LETTERS.findall(path)]
+    return [f"host:{w}" for w in host_words] + [f"path:{'#' * len(w) if w[0].isdigit() else w.lower()}" for w in _LETTERS.findall(path)]
 
 
 class VerdictModel:
@@ -105,71 +91,91 @@ class VerdictModel:
         return math.exp(log.get("allow", -math.inf) - top) / sum(math.exp(x - top) for x in log.values())
 
 
-def host_runs(pages: DataFrame) -> DataFrame:
-    """``(word)``: every run of two letters or more within the different host names of ``pages(url)``."""
-    host = F.regexp_extract("url", r"^(?s:.*?)://([^/?#]*)", 1)
-    names = pages.select(F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host")).distinct()
-    names = names.select(F.explode(F.regexp_extract_all("host", F.lit(r"(\p{L}{2,})"), F.lit(1))).alias("name")).distinct()
-    starts = names.select("name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
-    runs = starts.select("name", "start", F.explode(F.expr("sequence(2, length(name) - start + 1)")).alias("size"))
-    return runs.select(F.expr("substring(name, start, size)").alias("word")).distinct()
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``(word, count)`` over the visible text of all pages."""
+    visible = F.regexp_replace("html", r"(?s)<(script|style).*?</\1>|<[^>]*>|&\w+;", " ")
+    words = pages.select(F.explode(F.regexp_extract_all(F.lower(visible), F.lit(r"(\p{L}{2,})"), F.lit(1))).alias("word"))
+    return words.groupBy("word").count()
 
 
-def fit_words(pages: DataFrame) -> WordSplitter:
-    """Word counts of all pages' visible text.
+def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(host, host_words)``: the words of each name in ``hosts(host)``, whose rows must differ.
 
-    Only words that stand in some host name can ever be split off, so the model
-    holds these and the number of all others.
+    The strings within a name meet the counted words in a join, and each name is
+    then split in its own row, so no task needs the whole word list. Numbers
+    become as many # as they have digits.
     """
-    visible = F.regexp_replace("html", r"(?s)<(script|style).*?</\1>|<[^>]*>|&\w+;", " ")
-    words = pages.select(F.explode(F.regexp_extract_all(F.lower(visible), F.lit(r"(\p{L}{2,})"), F.lit(1))).alias("word"))
-    found = words.groupBy("word").count().join(host_runs(pages).withColumn("named", F.col("word")), "word", "left")
-    counts = {r[0]: r[1] for r in found.groupBy("named").agg(F.sum("count")).toLocalIterator()}
-    others = counts.pop(None, 0)
-    return WordSplitter(counts, others)
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    runs = hosts.select("host", F.posexplode(F.regexp_extract_all("host", F.lit(r"(\p{L}+|\p{Nd}+)"), F.lit(1))).alias("run", "name"))
+    starts = runs.where(r"name rlike '^\\p{L}{2}'").select("host", "run", "name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
+    ends = F.expr(f"sequence(2, least({LONGEST_WORD}, length(name) - start + 1))")
+    pieces = starts.select("host", "run", "name", "start", F.explode(ends).alias("size"))
+    pieces = pieces.select("host", "run", "start", "size", F.expr("substring(name, start, size)").alias("word"))
+    known = pieces.join(counts, "word").groupBy("host").agg(F.collect_list(F.struct("run", (F.col("start") - 1).alias("start"), "size", "count")).alias("known"))
+    names = F.regexp_extract_all("host", F.lit(r"(\p{L}+|\p{Nd}+)"), F.lit(1))
+    schema = pa.schema([("host", pa.string()), ("host_words", pa.list_(pa.string()))])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            words = []
+            for names, known in zip(b.column(1).to_pylist(), b.column(2).to_pylist()):
+                within = {}
+                for k in known or []:
+                    within.setdefault(k["run"], []).append((k["start"], k["size"], k["count"]))
+                words.append([w for run, name in enumerate(names) for w in (split_name(name, within.get(run, []), total) if name[0].isalpha() else ["#" * len(name)])])
+            yield batch(schema, (b.column(0), words))
+
+    return hosts.join(known, "host", "left").select("host", names.alias("names"), "known").mapInArrow(split, "host string, host_words array<string>")
+
+
+def addresses(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+    """``(page_id, host, path, rule)`` for every row of ``pages(page_id, url)``; a null or malformed url has an empty host and path."""
+    schema = pa.schema([("page_id", pa.int64()), *((c, pa.string()) for c in ("host", "path", "rule"))])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            parts = [split_url(u.as_py()) for u in b.column(1)]
+            yield batch(schema, (b.column(0), [h for h, _ in parts], [p for _, p in parts], [fitting_rule(h, p, rules) for h, p in parts]))
+
+    return pages.select(F.col("page_id").cast("long"), "url").mapInArrow(read, "page_id long, host string, path string, rule string")
 
 
-def fit_verdicts(pages: DataFrame, splitter: WordSplitter, rules: dict[str, str] = RULES, limit: int = RULED_PAGES) -> VerdictModel:
-    """Learn from up to ``limit`` pages that a rule decides, drawn by a hash of their id."""
-    seen, words = Counter(), {}
-    for row in judged(pages, rules).where("rule is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(limit).toLocalIterator():
+def fit_verdicts(found: DataFrame, words: DataFrame, rules: dict[str, str] = RULES, limit: int = RULED_PAGES) -> VerdictModel:
+    """Learn from up to ``limit`` rows of ``addresses`` that a rule decides, drawn by a hash of their id."""
+    seen, counts = Counter(), {}
+    drawn = found.where("rule is not null").orderBy(F.xxhash64("page_id"), "page_id", "host", "path").limit(limit)
+    for row in drawn.join(words, "host", "left").toLocalIterator():
         verdict = rules[row["rule"]]
         seen[verdict] += 1
-        words.setdefault(verdict, Counter()).update(url_words(row["host"], row["path"], splitter))
-    return VerdictModel(seen, words)
+        counts.setdefault(verdict, Counter()).update(address_words(row["host_words"] or [], row["path"]))
+    return VerdictModel(seen, counts)
 
 
-def judged(pages: DataFrame, rules: dict[str, str] = RULES, splitter: WordSplitter | None = None, model: VerdictModel | None = None) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, allowed)`` for every row of ``pages(page_id, url)``.
+def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+    """``(page_id, host, path, rule, verdict, allowed)`` for every row of ``pages(page_id, url, html)``.
 
-    ``allowed`` is 1 or 0 under a rule and the model's belief elsewhere; without a
-    model, pages without a rule have neither. A null or malformed url has an empty
-    host and path and is judged by the model's prior. Repeated rows stay repeated;
+    ``allowed`` is 1 or 0 under a rule and the model's belief elsewhere. A null or
+    malformed url has an empty host and path and is judged by the model's prior;
+    where no page has a rule, all are allowed. Repeated rows stay repeated;
     other columns are ignored.
     """
-    shared = pages.sparkSession.sparkContext.broadcast((splitter, model))
+    found = staged(addresses(pages, rules), "page-addresses")
+    words = staged(host_words(found.select("host").distinct(), staged(word_counts(pages), "page-words")), "host-words")
+    shared = pages.sparkSession.sparkContext.broadcast(fit_verdicts(found, words, rules))
     schema = pa.schema([("page_id", pa.int64()), *((c, pa.string()) for c in ("host", "path", "rule", "verdict")), ("allowed", pa.float64())])
 
-    def judge(url: str | None) -> tuple:
-        host, path = split_url(url)
-        rule = fitting_rule(host, path, rules)
-        splitter, model = shared.value
-        if rule:
-            return host, path, rule, rules[rule], float(rules[rule] == "allow")
-        if model is None:
-            return host, path, None, None, None
-        allowed = model.allows(url_words(host, path, splitter))
-        return host, path, None, "allow" if allowed >= 0.5 else "block", allowed
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield batch(schema, (b.column(0), *(list(zip(*(judge(u.as_py()) for u in b.column(1)))) or [[]] * 5)))
+            allowed = []
+            for path, rule, names in zip(*(b.column(k).to_pylist() for k in (2, 3, 4))):
+                allowed.append(float(rules[rule] == "allow") if rule else shared.value.allows(address_words(names or [], path)))
+            yield batch(schema, (*b.columns[:4], ["allow" if a >= 0.5 else "block" for a in allowed], allowed))
 
-    return pages.select(F.col("page_id").cast("long"), "url").mapInArrow(run, "page_id long, host string, path string, rule string, verdict string, allowed double")
+    return found.join(words, "host", "left").select("page_id", "host", "path", "rule", "host_words").mapInArrow(
+        judge, "page_id long, host string, path string, rule string, verdict string, allowed double"
+    )
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the address of every page."""
-    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
-    splitter = fit_words(pages)
-    return judged(pages, RULES, splitter, fit_verdicts(pages, splitter))
+    return judged(read_corpus(spark, data_dir, "pages"))
