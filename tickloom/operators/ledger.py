@@ -54,6 +54,7 @@ def ledger(
     proportional_cost: bool = False,
     chunk_rows: int = CHUNK_ROWS,
     numbered: bool = False,
+    live: bool = False,
 ) -> DataFrame:
     """Backtest ledger per key in time order.
 
@@ -65,7 +66,8 @@ def ledger(
     times the absolute change with ``proportional_cost``. Thresholds and cost
     may be columns, for grids. With ``numbered``, ``scored`` already has ``_idx``,
     counted from 0 per key: rows that several settings or models share are then
-    put in order once, before they are multiplied.
+    put in order once, before they are multiplied. With ``live``, a row's signal was
+    known before its bar began and is held over that bar, not the next.
 
     Adds ``ret, position, cost, strat_cum, bh_cum`` plus ``_idx``,
     ``_prev_cum`` (equity on the previous row) and the drawdowns
@@ -79,7 +81,7 @@ def ledger(
     df = df.withColumns(
         {
             "ret": F.when(first, F.lit(0.0)).otherwise(ratio(F.col("close"), F.lag("close", 1).over(w)) - 1),
-            "position": F.when(first, F.lit(0.0)).otherwise(F.coalesce(F.lag("_size", 1).over(w), F.lit(0.0))),
+            "position": F.when(first, F.lit(0.0)).otherwise(F.coalesce(F.col("_size") if live else F.lag("_size", 1).over(w), F.lit(0.0))),
         }
     )
     prev_pos = F.when(first, F.lit(0.0)).otherwise(F.coalesce(F.lag("position", 1).over(w), F.lit(0.0)))
@@ -99,6 +101,15 @@ def ledger(
     return df.drop("_size")
 
 
+def void_after_zero_close(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Ledger whose equity is NULL from the first row without a return on, as after a close of zero."""
+    keys = list(keys)
+    ends = rows.where(F.col("ret").isNull()).groupBy(*keys).agg(F.min(IDX).alias("_void"))
+    sound = F.col("_void").isNull() | (F.col(IDX) < F.col("_void"))
+    equity = ("strat_cum", "bh_cum", "_prev_cum", "dd_strategy", "dd_buyhold")
+    return rows.join(ends, keys, "left").withColumns({c: F.when(sound, F.col(c)) for c in equity}).drop("_void")
+
+
 def with_equity(chunked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Running products of the growth factors ``_fs`` (strategy) and ``_fb`` (holding), with drawdowns.
 

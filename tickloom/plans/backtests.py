@@ -50,9 +50,9 @@ def backtest_scored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_ledger(spark, data_dir).select(*KEY, *LEDGER_COLUMNS)
 
 
-def write_backtest(ledger_rows: DataFrame, path: str) -> None:
+def write_backtest(ledger_rows: DataFrame, path: str, ledgers: store.KeyedStore = store.LEDGERS) -> None:
     """Store the ledgers of the series in ``ledger_rows`` and a metrics row for each; other stored series stay."""
-    store.LEDGERS.write(ledger_rows, f"{path}/ledgers")
+    ledgers.write(ledger_rows, f"{path}/ledgers")
     store.METRICS.write(led.metrics(ledger_rows), f"{path}/metrics")
 
 
