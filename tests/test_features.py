@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.operators import features as feat
+from tickloom.operators.series import CHUNK, IDX, with_halo
 from tickloom.plans import features as pf
 from tickloom.plans import features_sql
 
@@ -92,6 +93,18 @@ def test_chunking_does_not_change_features(spark, sf001):
     assert (m["target"] == m["target_c"]).all()
 
 
+def test_long_series_are_cut_so_that_windows_stay_small(spark):
+    rows = spark.range(120_000).select(F.lit("A").alias("symbol"), F.lit("1m").alias("interval"), F.col("id").alias(IDX))
+    sizes = [r["count"] for r in with_halo(rows, back=feat.HALO_ROWS, ahead=1).groupBy(CHUNK).count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 51_000
+
+
+def test_feature_windows_share_one_sort(spark):
+    plan = feat.indicator_frame(_bars(spark, range(1, 60)))._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line and CHUNK in line]
+    assert len(sorts) == 1
+
+
 def test_lookahead_future_bars_do_not_change_past_features(spark):
     rng = np.random.default_rng(1)
     closes = list(100 * np.exp(np.cumsum(rng.normal(0, 0.02, 120))))
