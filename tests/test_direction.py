@@ -38,6 +38,10 @@ def test_planted_signal_is_found_and_the_model_is_kept(spark, planted, tmp_path)
     assert again == dr.score_direction(PipelineModel.load(f"{tmp_path}/model"), planted).where("symbol = 'A'").agg(F.sum("proba")).first()[0]
     ledger = direction.store.LEDGERS.read(spark, f"{tmp_path}/ledgers")
     assert ledger.count() == 366 + 366 + 30
+    stored = direction.store.FEATURES.read(spark, f"{tmp_path}/features")
+    assert stored.count() == planted.count() and stored.schema == direction.store.FEATURES.schema
+    assert direction.store.METRICS.read(spark, f"{tmp_path}/metrics").count() == 3
+    assert not list(tmp_path.rglob("symbol=*"))  # a folder per series would cost more than its rows
 
 
 def test_folds_are_shared_and_no_label_reads_test_prices(spark, planted, monkeypatch):

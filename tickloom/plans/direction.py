@@ -13,8 +13,7 @@ from tickloom.operators import evaluation as ev
 from tickloom.operators import ledger as led
 from tickloom.operators.features import horizon_labels
 from tickloom.operators.series import SERIES_KEYS
-from tickloom.plans.backtests import write_backtest
-from tickloom.plans.features import build_features, write_features
+from tickloom.plans.features import build_features, feature_rows
 from tickloom.session import materialize
 from tickloom.sources import store
 from tickloom.streaming.common import scratch_location
@@ -41,14 +40,17 @@ def train_pooled_model(features: DataFrame, path: str) -> DataFrame:
 
     Stored are the ``model``, the ``features`` it saw, the test year's ``ledgers`` and
     ``metrics``, and the ``report``, which this returns. Scores come from the stored
-    model, as in any later job.
+    model, as in any later job. Model and scores read the stored features, so ``features`` are
+    computed once. A run replaces all that an earlier one stored under ``path``.
     """
-    rows = dr.shared_split(features)
+    spark = features.sparkSession
+    store.FEATURES.write_whole(features, f"{path}/features")
+    rows = dr.shared_split(store.FEATURES.read(spark, f"{path}/features"))
     dr.fit_direction(rows.where("split = 'train'")).write().overwrite().save(f"{path}/model")
-    write_features(features, f"{path}/features")
     scored = materialize(dr.score_direction(PipelineModel.load(f"{path}/model"), rows).select(*KEYS, "bar_time", "close", "split", F.col("target").alias("label"), "proba"))
     ledger = materialize(led.ledger(scored.where("split = 'test'").select(*KEYS, "bar_time", "close", "proba")))
-    write_backtest(ledger, path)
+    store.LEDGERS.write_whole(ledger, f"{path}/ledgers")
+    store.METRICS.write_whole(led.metrics(ledger), f"{path}/metrics")
     report = materialize(pooled_report(scored.withColumnRenamed("proba", "p"), ledger))
     report.write.mode("overwrite").parquet(f"{path}/report")
     return report
@@ -56,7 +58,7 @@ def train_pooled_model(features: DataFrame, path: str) -> DataFrame:
 
 def pooled_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted-tree model for all series: its holdout quality and test-year backtest per series."""
-    return train_pooled_model(build_features(spark, data_dir), scratch_location(spark, "pooled-model"))
+    return train_pooled_model(feature_rows(spark, data_dir), scratch_location(spark, "pooled-model"))
 
 
 def fold_reports(scored: DataFrame) -> DataFrame:
