@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import ledger as led
 from tickloom.operators import splits
+from tickloom.operators.series import index_series
 
 
 def day(n):
@@ -55,6 +56,15 @@ def test_losing_trades_count_against_the_profit_factor(spark, scored):
     assert led.metrics(led.ledger(scored.limit(1))).first().sharpe is None
 
 
+def test_settings_on_the_same_bars_are_spread_over_tasks(spark, scored):
+    """Their rows compress so well that, merged by compressed size, one task would sort them all."""
+    grid = index_series(scored).join(spark.range(40).withColumnRenamed("id", "setting"), how="cross")
+    rows = led.ledger(grid, keys=["setting", "symbol", "interval"], numbered=True).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 200 and len({r.task for r in rows}) > 4
+    alone = {(r._idx, r.strat_cum) for r in led.ledger(scored).collect()}
+    assert {(r._idx, r.strat_cum) for r in rows} == alone
+
+
 def test_split_edges(spark):
     times = spark.createDataFrame([("A", "1d", day(k)) for k in (0, 69, 70, 434, 435, 800)], "symbol string, interval string, bar_time timestamp_ntz")
     got = {r.bar_time: r.split for r in splits.train_val_test(times).collect()}
