@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from tickloom.operators import walkforward as wf
+from tickloom.operators.features import FEATURES
 from tickloom.plans import backtests_sql as sql
 from tickloom.plans import walkforward as pw
 from tickloom.plans.features import build_features
@@ -64,3 +67,21 @@ def test_empty_result_keeps_schema(spark, sf0001):
     features = build_features(spark, sf0001)
     _, report = wf.walk_forward_majority(features, min_train=10**9)
     assert report.count() == 0 and "profit_factor" in report.columns
+
+
+def test_majority_folds_carry_no_features(spark, sf0001, monkeypatch):
+    """The learner reads targets alone; the other features would be shuffled and stored for nothing."""
+    stored = []
+    monkeypatch.setattr(wf, "materialize", lambda df: stored.append(df.columns) or df)
+    wf.walk_forward_majority(build_features(spark, sf0001))
+    assert len(stored) == 2 and not any(set(FEATURES) & set(columns) for columns in stored)
+
+
+def test_fold_ledgers_start_anew_in_every_fold(spark):
+    """23 rows in five folds: three rows in each test block, eight before the first."""
+    day = dt.datetime(2023, 1, 1)
+    bars = [("A", "1d", day + dt.timedelta(days=n), 100.0 + n, 1) for n in range(23)]
+    features = spark.createDataFrame(bars, "symbol string, interval string, bar_time timestamp_ntz, close double, target int")
+    rows, _ = wf.walk_forward_majority(features, min_train=1)
+    got = [(r.fold, r._idx, r.close, r.position) for r in rows.orderBy("bar_time").collect()]
+    assert got == [(f, n, 108.0 + 3 * (f - 1) + n, min(n, 1)) for f in range(1, 6) for n in range(3)]

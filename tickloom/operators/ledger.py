Majority walk-forward moves only the columns it reads (walk_forward_baseline)

Symptom: walk_forward_baseline shuffled far more than it read.
Evidence: its largest shuffle carried all 27 features of every bar to number the rows and cut the folds, though the majority learner reads only targets and the ledger only closes. The test rows were then numbered again within each fold, with more shuffles.
Fix: folds are cut from time, close and target alone, and a row's place in its fold follows from its place in the series, so it is not counted anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 1052 s, shuffle 4.63 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 252 -> 186 MB; at 6 GB of input CPU 5443 -> 4504 s, shuffle 28.23 -> 16.39 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.27 GB, longest task 63 -> 70 s, peak JVM execution memory of a task 1076 -> 1007 MB; with hot keys, at 1 GB of input CPU 1252 -> 1063 s, shuffle 4.63 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 252 -> 186 MB.

@@ -56,6 +56,7 @@ def ledger(
     chunk_rows: int = CHUNK_ROWS,
     numbered: bool = False,
     live: bool = False,
+    spread: bool = True,
 ) -> DataFrame:
     """Backtest ledger per key in time order.
 
@@ -67,7 +68,8 @@ def ledger(
     times the absolute change with ``proportional_cost``. Thresholds and cost
     may be columns, for grids. With ``numbered``, ``scored`` already has ``_idx``,
     counted from 0 per key: rows that several settings or models share are then
-    put in order once, before they are multiplied, and then spread over all tasks. With
+    put in order once, before they are multiplied, and then spread over all tasks (not without
+    ``spread``, for numbered rows that nothing has multiplied). With
     ``live``, a row's signal was known before its bar began and is held over that bar, not the next.
 
     Adds ``ret, position, cost, strat_cum, bh_cum`` plus ``_idx``,
@@ -78,7 +80,7 @@ def ledger(
     w = chunk_window(keys)
     staged = scored.withColumn("_size", size if size is not None else signal("proba", long, short).cast("double"))
     df = with_halo(staged if numbered else index_series(staged, keys, time_col), back=2, ahead=0, chunk_rows=chunk_rows)
-    if numbered:
+    if numbered and spread:
         df = spread_chunks(df, keys)
     first = F.col(IDX) == 0
     df = df.withColumns(

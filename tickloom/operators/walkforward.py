@@ -89,17 +89,25 @@ def fold_report(rows: DataFrame, ledger_rows: DataFrame, k: int = N_FOLDS) -> Da
     )
 
 
-def fold_ledgers(rows: DataFrame, fold_scores: DataFrame) -> DataFrame:
-    """Ledgers of each fold's test rows, scored by the fold's learner, keyed by fold."""
-    tests = rows.filter(F.col("fold").isNotNull()).select(*SERIES_KEYS, "fold", "bar_time", "close")
+def fold_ledgers(rows: DataFrame, fold_scores: DataFrame, k: int = N_FOLDS) -> DataFrame:
+    """Ledgers of each fold's test rows, scored by the fold's learner, keyed by fold.
+
+    Test blocks are ``_m`` rows long, so a row's place in its series tells its place in the fold.
+    """
+    _, start = fold_layout("_n", k)
+    place = ((F.col(IDX) - start(1)) % F.col("_m")).alias(IDX)
+    tests = rows.filter(F.col("fold").isNotNull()).select(*SERIES_KEYS, "fold", "bar_time", "close", place)
     scored = tests.join(fold_scores.select(*FOLD_KEYS, F.col("p").alias("proba")), list(FOLD_KEYS), "inner")
-    return led.ledger(scored, keys=FOLD_KEYS)
+    return led.ledger(scored, keys=FOLD_KEYS, numbered=True, spread=False)
 
 
 def walk_forward_majority(features: DataFrame, k: int = N_FOLDS, min_train: int = MIN_TRAIN_ROWS):
-    """Ledger rows and fold report of the majority-class walk-forward."""
-    rows = materialize(fold_rows(features, k))
-    ledger_rows = materialize(fold_ledgers(rows, majority_fold_scores(rows, k, min_train)))
+    """Ledger rows and fold report of the majority-class walk-forward.
+
+    The learner reads targets alone, so the folds are cut from rows without the other features.
+    """
+    rows = materialize(fold_rows(features.select(*SERIES_KEYS, "bar_time", "close", "target"), k))
+    ledger_rows = materialize(fold_ledgers(rows, majority_fold_scores(rows, k, min_train), k))
     return ledger_rows, fold_report(rows, ledger_rows, k)
 
 
