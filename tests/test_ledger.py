@@ -77,3 +77,13 @@ def test_fold_sizes(spark):
     rows = spark.range(20).select(F.lit("A").alias("symbol"), F.lit("1d").alias("interval"), F.expr("timestamp_ntz '2023-01-01' + make_dt_interval(int(id))").alias("bar_time"))
     got = [(r.fold, r.n_train, r.n_test, r.train_end, r.test_start, r.test_end) for r in splits.fold_bounds(rows).orderBy("fold").collect()]
     assert got == [(f, 5 + 3 * (f - 1), 3, day(4 + 3 * (f - 1)), day(5 + 3 * (f - 1)), day(7 + 3 * (f - 1))) for f in range(1, 6)]
+
+
+def test_periods_by_setting_are_those_of_the_rows(spark, scored):
+    """A setting's periods may come from a table beside the ledger; one that has none gives no Sharpe ratio."""
+    periods = spark.createDataFrame([(0, 5.0), (1, 252.0), (2, None)], "setting int, periods double")
+    keys = ["setting", "symbol", "interval"]
+    rows = led.ledger(scored.join(periods, how="cross"), keys=keys, cost=0.01)
+    beside = led.metrics(rows.drop("periods"), keys=keys, periods=periods).orderBy("setting").collect()
+    assert beside == led.metrics(rows, keys=keys, periods=F.col("periods")).orderBy("setting").collect()
+    assert beside[0].sharpe and beside[2].sharpe is None

@@ -192,12 +192,15 @@ def metrics(
     the minimum of equity over its running peak minus one; Calmar is CAGR over
     the absolute drawdown (0 below 1e-6); win rate and profit factor use
     ``position * ret`` before costs (profit factor is infinite without losses).
-    ``periods`` may be a column of ``led``.
+    ``periods`` may be a column of ``led``, or a table that has it as ``periods`` beside some of
+    ``keys``, once per key: rows of the ledger then need not carry it.
     """
     keys = list(keys)
     g = F.col("position") * F.col("ret")
     change = ratio(F.col("strat_cum"), F.col("_prev_cum")) - 1
-    per = lit_or_col(periods)
+    carried = []
+    if not isinstance(periods, DataFrame):
+        carried = [F.first(periods).alias("_per") if isinstance(periods, Column) else F.lit(float(periods)).alias("_per")]
     agg = led.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("strat_cum", IDX).alias("_last_s"),
@@ -210,8 +213,10 @@ def metrics(
         F.count_if((F.col("position") != 0) & (g > 0)).alias("_wins"),
         F.coalesce(F.sum(F.when(g > 0, g)), F.lit(0.0)).alias("_gain"),
         F.coalesce(F.sum(F.when(g < 0, g)), F.lit(0.0)).alias("_loss"),
-        F.first(per).alias("_per") if isinstance(periods, Column) else F.lit(float(periods)).alias("_per"),
+        *carried,
     )
+    if isinstance(periods, DataFrame):
+        agg = agg.join(periods.withColumnRenamed("periods", "_per"), [c for c in periods.columns if c in keys], "left")
     years = F.greatest(F.col("_n") / F.col("_per"), F.lit(1e-6))
 
     def cagr(last: str) -> Column:
